@@ -1,0 +1,24 @@
+"""Reports and comparisons against their reference SQL, on two folders of extracts."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests.oracle import assert_same_rows
+from trialspark.jobs import reports as report_jobs
+from trialspark.plans.reference_sql import reference_sql
+
+SQL = reference_sql()
+
+REPORT_JOBS = {
+    name: getattr(report_jobs, name)
+    for name in dir(report_jobs)
+    if name in SQL and callable(getattr(report_jobs, name))
+}
+
+
+@pytest.mark.parametrize("name", sorted(REPORT_JOBS))
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_report_matches_reference(spark, request, name, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    assert_same_rows(REPORT_JOBS[name](spark, folder), SQL[name], folder)
