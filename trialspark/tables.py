@@ -293,3 +293,19 @@ MODELED: dict[str, ModeledSpec] = {
 
 MODELED_TABLES = tuple(MODELED)
 CURATED_TABLES = tuple(name for name, spec in MODELED.items() if spec.curated)
+
+
+def modeled_schema(name: str) -> StructType:
+    """Declared schema of a modeled (and curated) table."""
+    spec = MODELED[name]
+    staged = staged_schema(spec.source)
+    fields = []
+    for out, source in spec.columns:
+        type_name = "date" if out in spec.dates else staged[source].dataType.simpleString()
+        fields.append(f"{out} {type_name}")
+    return StructType.fromDDL(", ".join(fields))
+
+
+def staged_key(table: str) -> str:
+    """Registry number column of a staged table."""
+    return STAGED_KEY.get(table, KEY)
