@@ -78,7 +78,7 @@ class Warehouse:
         return db
 
     def exists(self, layer: str, table: str) -> bool:
-        return self.spark.catalog.tableExists(table, self.database(layer))
+        return self.spark.catalog.tableExists(self.qualified(layer, table))
 
     def location(self, layer: str, table: str) -> str:
         """Folder the catalog entry currently points at."""
@@ -161,3 +161,14 @@ def register_tables(warehouse: Warehouse, layer: str, tables: dict[str, DataFram
 def table_names(warehouse: Warehouse, layer: str) -> Sequence[str]:
     db = warehouse.database(layer)
     return [t.name for t in warehouse.spark.catalog.listTables(db)]
+
+
+def merge_into(warehouse: Warehouse, layer: str, table: str, batch: DataFrame, name: str) -> DataFrame:
+    """Merge modeled ``batch`` rows into curated table ``table`` (one row per key)
+    and register the result as the table's new version."""
+    from trialspark.operators.merge import merge_curated
+    from trialspark.tables import modeled_schema
+
+    current = warehouse.table(layer, table) if warehouse.exists(layer, table) else None
+    merged = merge_curated(current, batch, name)
+    return warehouse.replace(merged, layer, table, schema=modeled_schema(name))
