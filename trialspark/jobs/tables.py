@@ -153,3 +153,16 @@ def curate_locations_by_site(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse(spark)
     sites = curate_by_natural_key(modeled(spark, folder, "locations"), "locations")
     return warehouse.replace(sites, "curated", "locations_by_site", schema=modeled_schema("locations"))
+
+
+def dedupe_sample(spark: SparkSession, folder: str, n: int = 50) -> DataFrame:
+    """Trial run of site curation: take the first ``n`` modeled sites (by registry
+    number, then all columns) and curate only those, into a separate table."""
+    from trialspark.operators.dedupe import dedupe_sample as sample_then_dedupe
+    from trialspark.tables import MODELED
+
+    spec = MODELED["locations"]
+    sample = sample_then_dedupe(modeled(spark, folder, "locations"), n, order_by=spec.survivor_order())
+    return Warehouse(spark, layers={"curated": "curated_samples"}).replace(
+        sample, "curated", "locations", schema=modeled_schema("locations")
+    )
