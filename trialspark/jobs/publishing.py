@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialspark.jobs.tables import write_curated
+from trialspark.jobs.common import modeled
+from trialspark.operators.curation import curate_table
 from trialspark.plans import refresh, views
-from trialspark.sources.catalog import Warehouse
+from trialspark.sources.catalog import Warehouse, replace_many
 from trialspark.sources.staging import read_all_staged
+from trialspark.tables import modeled_schema
 
 
 def refresh_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -16,9 +18,15 @@ def refresh_registry(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Write the curated tables a view reads, then create or replace the view."""
     warehouse = Warehouse(spark)
-    for table in views.VIEWS[name][1]:
-        write_curated(spark, folder, table, warehouse, dump=False)
+    tables = views.VIEWS[name][1]
+    replace_many(
+        warehouse,
+        "curated",
+        {t: (lambda t=t: curate_table(modeled(spark, folder, t), t)) for t in tables},
+        {t: modeled_schema(t) for t in tables},
+    )
     return views.publish_view(warehouse, name)
 
 

@@ -1,9 +1,10 @@
 """Which studies end terminated rather than completed?
 
-Gradient-boosted trees over registry fields, trained and scored with Spark ML
-so features, fitting and scoring all run as distributed DataFrame jobs.  Shallow
+A random forest over registry fields, trained and scored with Spark ML so
+features, fitting and scoring all run as distributed DataFrame jobs.  Shallow
 trees capture the interplay of phase, enrollment and late registration that a
-linear model misses.  Studies
+linear model misses, and a forest grows all its trees in the same passes over
+the data, so it needs far fewer Spark jobs than boosting.  Studies
 labelled ``Completed`` (0) or ``Terminated`` (1) are split by registry number:
 numbers ending in 0 or 1 are held out for scoring, the rest train the model.
 Features never include the status itself.
@@ -12,7 +13,7 @@ Features never include the status itself.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -97,8 +98,8 @@ def termination_pipeline() -> Pipeline:
     assembler = VectorAssembler(
         inputCols=[f"{c}_vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features"
     )
-    model = GBTClassifier(
-        featuresCol="features", labelCol="label", maxIter=100, maxDepth=2, stepSize=0.1, seed=7
+    model = RandomForestClassifier(
+        featuresCol="features", labelCol="label", numTrees=100, maxDepth=5, seed=7
     )
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from trialspark.operators.curation import curate_table
 from trialspark.operators.modeling import model_table
-from trialspark.sources.catalog import Warehouse
+from trialspark.sources.catalog import Warehouse, replace_many
 from trialspark.tables import (
     CURATED_TABLES,
     KEY,
@@ -42,27 +42,44 @@ def refresh_registry(
     warehouse: Warehouse,
     extracts: Mapping[str, DataFrame],
     dump: bool = False,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Write the 12 staged, 14 modeled and 13 curated tables; return their counts.
 
-    ``extracts`` maps each staged table name to its rows.  The result has one
-    row per written table (39 in all).  A study date that does not parse fails
-    the refresh while the modeled studies are written.
+    ``extracts`` maps each staged table name to its rows.  Tables of one layer
+    are independent and are written ``parallelism`` at a time; each layer starts
+    once the previous one is written.  The result has one row per written table
+    (39 in all).  A study date that does not parse fails the refresh while the
+    modeled studies are written.
     """
-    summaries = []
-    for table in STAGED_TABLES:
-        written = warehouse.replace(extracts[table], "staging", table, schema=staged_schema(table))
-        summaries.append(layer_summary(written, "staging", table, staged_key(table)))
-    for name in MODELED_TABLES:
-        source = warehouse.table("staging", MODELED[name].source)
-        written = warehouse.replace(model_table(source, name), "modeled", name, schema=modeled_schema(name))
-        summaries.append(layer_summary(written, "modeled", name, KEY))
-    for name in CURATED_TABLES:
-        source = warehouse.table("modeled", name)
-        if dump:
-            warehouse.dump_records(source, "curated", name, "before")
-        written = warehouse.replace(curate_table(source, name), "curated", name, schema=modeled_schema(name))
-        if dump:
-            warehouse.dump_records(written, "curated", name, "after")
-        summaries.append(layer_summary(written, "curated", name, KEY))
+    staging = replace_many(
+        warehouse,
+        "staging",
+        {t: (lambda t=t: extracts[t]) for t in STAGED_TABLES},
+        {t: staged_schema(t) for t in STAGED_TABLES},
+        parallelism,
+    )
+    modeled = replace_many(
+        warehouse,
+        "modeled",
+        {n: (lambda n=n: model_table(warehouse.table("staging", MODELED[n].source), n)) for n in MODELED_TABLES},
+        {n: modeled_schema(n) for n in MODELED_TABLES},
+        parallelism,
+    )
+    if dump:
+        for name in CURATED_TABLES:
+            warehouse.dump_records(modeled[name], "curated", name, "before")
+    curated = replace_many(
+        warehouse,
+        "curated",
+        {n: (lambda n=n: curate_table(warehouse.table("modeled", n), n)) for n in CURATED_TABLES},
+        {n: modeled_schema(n) for n in CURATED_TABLES},
+        parallelism,
+    )
+    if dump:
+        for name in CURATED_TABLES:
+            warehouse.dump_records(curated[name], "curated", name, "after")
+    summaries = [layer_summary(df, "staging", t, staged_key(t)) for t, df in staging.items()]
+    summaries += [layer_summary(df, "modeled", n, KEY) for n, df in modeled.items()]
+    summaries += [layer_summary(df, "curated", n, KEY) for n, df in curated.items()]
     return reduce(DataFrame.unionByName, summaries)

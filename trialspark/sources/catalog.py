@@ -12,7 +12,8 @@ from __future__ import annotations
 import os
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,3 +173,29 @@ def merge_into(warehouse: Warehouse, layer: str, table: str, batch: DataFrame, n
     current = warehouse.table(layer, table) if warehouse.exists(layer, table) else None
     merged = merge_curated(current, batch, name)
     return warehouse.replace(merged, layer, table, schema=modeled_schema(name))
+
+
+def replace_many(
+    warehouse: Warehouse,
+    layer: str,
+    tables: Mapping[str, Callable[[], DataFrame]],
+    schemas: Mapping[str, StructType] | None = None,
+    parallelism: int = 8,
+) -> dict[str, DataFrame]:
+    """Replace several independent tables of one layer, up to ``parallelism`` at a time.
+
+    Each value builds the table's rows.  Spark runs the writes as concurrent jobs
+    of one session, so small tables do not wait behind large ones and the
+    cluster stays busy between jobs.
+    """
+    warehouse.create_database(layer)
+    schemas = schemas or {}
+
+    def write(name: str) -> DataFrame:
+        return warehouse.replace(tables[name](), layer, name, schema=schemas.get(name))
+
+    if parallelism <= 1:
+        return {name: write(name) for name in tables}
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {name: pool.submit(write, name) for name in tables}
+        return {name: future.result() for name, future in futures.items()}

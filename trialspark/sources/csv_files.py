@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trialspark.sources.catalog import Warehouse
+from trialspark.sources.catalog import Warehouse, replace_many
 from trialspark.tables import staged_schema
 
 CSV_READ_OPTIONS = {
@@ -59,10 +59,21 @@ def load_csv_extract(warehouse: Warehouse, table: str, path: str, append: bool =
     return warehouse.replace(rows, "staging", table, schema=staged_schema(table))
 
 
-def load_csv_extracts(warehouse: Warehouse, files: Mapping[str, str]) -> DataFrame:
-    """Load several extracts (table name -> path) into staging; rows loaded per table."""
-    counts = []
-    for table, path in files.items():
-        loaded = load_csv_extract(warehouse, table, path)
-        counts.append(loaded.agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(table).alias("table_name"), "rows_loaded"))
+def load_csv_extracts(warehouse: Warehouse, files: Mapping[str, str], parallelism: int = 8) -> DataFrame:
+    """Load several extracts (table name -> path) into staging; rows loaded per table.
+
+    The files are independent, so up to ``parallelism`` load at once.
+    """
+    spark = warehouse.spark
+    loaded = replace_many(
+        warehouse,
+        "staging",
+        {t: (lambda t=t: read_csv_extract(spark, files[t], staged_schema(t))) for t in files},
+        {t: staged_schema(t) for t in files},
+        parallelism,
+    )
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("rows_loaded")).select(F.lit(table).alias("table_name"), "rows_loaded")
+        for table, df in loaded.items()
+    ]
     return reduce(DataFrame.unionByName, counts)
