@@ -32,6 +32,20 @@ def cohort_condition_prior_treatment(spark: SparkSession, folder: str) -> DataFr
     )
 
 
+def sponsor_prior_treatment_share(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.sponsor_prior_treatment_share(
+        curated(spark, folder, STUDIES),
+        curated(spark, folder, "interventions"),
+        curated(spark, folder, "cohort_trials"),
+    )
+
+
+def prior_treatment_by_sponsor_class(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.prior_treatment_by_sponsor_class(
+        curated(spark, folder, STUDIES), curated(spark, folder, "interventions")
+    )
+
+
 def sponsor_condition_concentration(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.sponsor_condition_concentration(curated(spark, folder, "cohort_trials"))
 

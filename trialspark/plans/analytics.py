@@ -57,29 +57,77 @@ def studies_by_start_year_and_class(studies: DataFrame) -> DataFrame:
     return counted.withColumn("class_share", (F.col("studies") / year_total).cast("double"))
 
 
-def cohort_condition_prior_treatment(studies: DataFrame, interventions: DataFrame, cohort: DataFrame) -> DataFrame:
-    """For each cohort trial listed in the registry: did its condition already have a
-    completed drug study that started earlier?
-
-    The earliest start of a completed drug study is computed once per condition;
-    a cohort trial then needs one lookup by condition, with no pairing of studies.
-    Null when the trial's condition or start date is null.
-    """
+def first_completed_drug_start(studies: DataFrame, interventions: DataFrame) -> DataFrame:
+    """Per condition, the earliest start of a completed study whose curated
+    intervention is a drug: ``(condition, first_treated)``."""
     drug_keys = interventions.where(F.col("intervention_type") == F.lit("Drug")).select(KEY)
-    treated = (
+    return (
         studies.where((F.col("overall_status") == F.lit("Completed")) & F.col("start_date").isNotNull())
         .select(KEY, "condition", "start_date")
         .join(drug_keys, KEY, "left_semi")
         .groupBy("condition")
         .agg(F.min("start_date").alias("first_treated"))
     )
-    listed = studies.select(KEY, "condition", "start_date").join(cohort.select(KEY), KEY, "left_semi")
-    joined = listed.join(treated, "condition", "left")
+
+
+def with_prior_treatment(targets: DataFrame, studies: DataFrame, interventions: DataFrame) -> DataFrame:
+    """Add ``has_prior_treatment`` to ``targets`` (rows with a condition and a start date).
+
+    True when some curated study of exactly the same condition, completed and
+    with a drug as its curated intervention, started strictly earlier; null when
+    the row's condition or start date is null.  The earliest such start comes
+    from all ``studies`` once per condition, so each row needs one lookup by
+    condition and no study is ever paired with another.
+    """
+    treated = first_completed_drug_start(studies, interventions)
+    joined = targets.join(treated, "condition", "left")
     flag = (
         F.when(F.col("condition").isNull() | F.col("start_date").isNull(), F.lit(None).cast("boolean"))
         .otherwise(F.coalesce(F.col("first_treated") < F.col("start_date"), F.lit(False)))
     )
-    return joined.select(KEY, "condition", "start_date", flag.alias("has_prior_treatment"))
+    return joined.withColumn("has_prior_treatment", flag).drop("first_treated")
+
+
+def cohort_condition_prior_treatment(studies: DataFrame, interventions: DataFrame, cohort: DataFrame) -> DataFrame:
+    """For each cohort trial listed in the registry: did its condition already have a
+    completed drug study that started earlier?"""
+    listed = studies.select(KEY, "condition", "start_date").join(cohort.select(KEY), KEY, "left_semi")
+    flagged = with_prior_treatment(listed, studies, interventions)
+    return flagged.select(KEY, "condition", "start_date", "has_prior_treatment")
+
+
+def _prior_share(flagged: DataFrame, group: str, count_name: str) -> DataFrame:
+    counted = flagged.groupBy(group).agg(
+        F.count(F.lit(1)).alias(count_name),
+        F.count("has_prior_treatment").alias("known"),
+        F.count_if(F.col("has_prior_treatment")).alias("with_prior_treatment"),
+    )
+    share = F.try_divide(F.col("with_prior_treatment").cast("double"), F.col("known").cast("double"))
+    return counted.withColumn("prior_treatment_share", share)
+
+
+def sponsor_prior_treatment_share(studies: DataFrame, interventions: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Per cohort sponsor: how many of its registry-listed trials target a condition
+    that already had an earlier completed drug study.
+
+    ``trials`` counts curated cohort rows found among curated studies, ``known``
+    those with a condition and start date, ``with_prior_treatment`` those whose
+    condition was already treated, and ``prior_treatment_share`` the last over
+    ``known`` (null when nothing is known).
+    """
+    listed = studies.select(KEY, "condition", "start_date").join(cohort.select(KEY, "sponsor"), KEY)
+    return _prior_share(with_prior_treatment(listed, studies, interventions), "sponsor", "trials")
+
+
+def prior_treatment_by_sponsor_class(studies: DataFrame, interventions: DataFrame) -> DataFrame:
+    """Per lead sponsor class: drug studies and the share whose condition already had
+    an earlier completed drug study, to compare industry with other sponsors."""
+    drug_keys = interventions.where(F.col("intervention_type") == F.lit("Drug")).select(KEY)
+    drug_studies = studies.select(KEY, "condition", "start_date", "lead_sponsor_agency_class").join(
+        drug_keys, KEY, "left_semi"
+    )
+    flagged = with_prior_treatment(drug_studies, studies, interventions)
+    return _prior_share(flagged, "lead_sponsor_agency_class", "drug_studies")
 
 
 def sponsor_condition_concentration(cohort: DataFrame) -> DataFrame:

@@ -47,6 +47,35 @@ def build_session(
     return builder.getOrCreate()
 
 
+def cluster_conf(
+    executors: int,
+    cores_per_executor: int,
+    target_partition_mb: int = 256,
+) -> dict[str, str]:
+    """Settings for a large cluster reading many terabytes of extracts.
+
+    Scans split files into partitions of about ``target_partition_mb``; shuffles
+    start with three partitions per core and adaptive execution coalesces
+    them to the same target size.  A shuffle partition several times the
+    median and above the target size is split when it feeds a join, which is
+    how a registry number holding a large share of a child table is handled.
+    Broadcasts stay at Spark's measured-size threshold.
+    """
+    target = f"{target_partition_mb}m"
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": target,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": target,
+        "spark.sql.files.maxPartitionBytes": target,
+        "spark.sql.shuffle.partitions": str(max(200, executors * cores_per_executor * 3)),
+        "spark.sql.parquet.filterPushdown": "true",
+        "spark.ui.enabled": "false",
+    }
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
