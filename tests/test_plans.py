@@ -55,3 +55,25 @@ def test_site_sketch_pushes_nothing_through_python(spark, sf001):
     text = plan_text(analytics.approx_distinct_facilities_by_country(spark, sf001))
     assert "EvalPython" not in text
     assert "HashAggregate" in text or "ObjectHashAggregate" in text
+
+
+def test_curated_catalog_tables_join_without_a_shuffle(spark, sf001, scratch_dir):
+    from trialspark.plans import reports as report_plans
+    from trialspark.plans.refresh import refresh_registry
+    from trialspark.sources.catalog import Warehouse
+    from trialspark.sources.staging import read_all_staged
+
+    layers = {"staging": "b_staging", "modeled": "b_modeled", "curated": "b_curated"}
+    warehouse = Warehouse(spark, root=scratch_dir, layers=layers)
+    refresh_registry(warehouse, read_all_staged(spark, sf001)).collect()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = report_plans.completed_by_collaborator_class(
+            warehouse.table("curated", "clinical_studies_main"), warehouse.table("curated", "collaborators")
+        )
+        text = plan_text(report)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    join_part = text[text.index("SortMergeJoin") :]
+    assert "Bucketed: true" in text
+    assert "Exchange hashpartitioning(nct_number" not in join_part

@@ -9,7 +9,7 @@ from trialspark.operators.curation import curate_table
 from trialspark.plans import refresh, views
 from trialspark.sources.catalog import Warehouse, replace_many
 from trialspark.sources.staging import read_all_staged
-from trialspark.tables import modeled_schema
+from trialspark.tables import KEY, modeled_schema
 
 
 def refresh_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +26,7 @@ def _publish(spark: SparkSession, folder: str, name: str) -> DataFrame:
         "curated",
         {t: (lambda t=t: curate_table(modeled(spark, folder, t), t)) for t in tables},
         {t: modeled_schema(t) for t in tables},
+        bucket_by=KEY,
     )
     return views.publish_view(warehouse, name)
 

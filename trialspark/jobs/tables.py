@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from trialspark.jobs.common import modeled
 from trialspark.operators.curation import curate_by_natural_key, curate_table
 from trialspark.sources.catalog import Warehouse
-from trialspark.tables import modeled_schema
+from trialspark.tables import KEY, modeled_schema
 
 
 def write_modeled(spark: SparkSession, folder: str, name: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def write_curated(
     source = modeled(spark, folder, name)
     if dump:
         warehouse.dump_records(source, "curated", name, "before")
-    result = warehouse.replace(curate_table(source, name), "curated", name, schema=modeled_schema(name))
+    result = warehouse.replace(curate_table(source, name), "curated", name, schema=modeled_schema(name), bucket_by=KEY)
     if dump:
         warehouse.dump_records(result, "curated", name, "after")
     return result

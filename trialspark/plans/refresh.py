@@ -48,7 +48,8 @@ def refresh_registry(
 
     ``extracts`` maps each staged table name to its rows.  Tables of one layer
     are independent and are written ``parallelism`` at a time; each layer starts
-    once the previous one is written.  The result has one row per written table
+    once the previous one is written.  Curated tables are bucketed by registry
+    number, so reports joining them read co-located buckets without a shuffle.  The result has one row per written table
     (39 in all).  A study date that does not parse fails the refresh while the
     modeled studies are written.
     """
@@ -75,6 +76,7 @@ def refresh_registry(
         {n: (lambda n=n: curate_table(warehouse.table("modeled", n), n)) for n in CURATED_TABLES},
         {n: modeled_schema(n) for n in CURATED_TABLES},
         parallelism,
+        bucket_by=KEY,
     )
     if dump:
         for name in CURATED_TABLES:

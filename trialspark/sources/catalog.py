@@ -47,7 +47,10 @@ class Warehouse:
     """Databases for the staging, modeled, curated and reporting layers.
 
     ``root`` defaults to the session's shared working folder; database names
-    are parameters so several chains can live side by side.
+    are parameters so several chains can live side by side.  ``key_buckets``
+    is the bucket count of tables written bucketed by a key (default: the
+    session's shuffle partitions); tables sharing it join on that key without
+    a shuffle.
     """
 
     def __init__(
@@ -55,11 +58,13 @@ class Warehouse:
         spark: SparkSession,
         root: str | None = None,
         layers: dict[str, str] | None = None,
+        key_buckets: int | None = None,
     ) -> None:
         self.spark = spark
         self.root = (root or os.path.join(work_root(spark), "warehouse")).rstrip("/")
         self.layers = dict(DEFAULT_LAYERS)
         self.layers.update(layers or {})
+        self.key_buckets = key_buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
         self._created: set[str] = set()
 
     # -- names and locations -------------------------------------------------
@@ -107,17 +112,32 @@ class Warehouse:
         layer: str,
         table: str,
         schema: StructType | None = None,
+        bucket_by: str | None = None,
     ) -> DataFrame:
         """Write ``df`` as the new contents of a table, replacing old rows.
 
         With ``schema`` the rows are conformed to it first (select and cast by
-        name).  Returns the table as read back from the catalog.
+        name).  With ``bucket_by`` the files are bucketed (and sorted) by that
+        column into ``key_buckets`` buckets, so later joins and aggregations on
+        it between such tables need no shuffle.  Returns the table as read back
+        from the catalog.
         """
         if schema is not None:
             df = conform(df, schema)
         location = os.path.join(self.root, self.database(layer), table, new_version())
-        df.write.format("parquet").mode("errorifexists").save(location)
-        self._register(layer, table, location, df.schema)
+        if bucket_by is None:
+            df.write.format("parquet").mode("errorifexists").save(location)
+            self._register(layer, table, location, df.schema)
+        else:
+            self.create_database(layer)
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, table)}")
+            (
+                df.write.format("parquet")
+                .bucketBy(self.key_buckets, bucket_by)
+                .sortBy(bucket_by)
+                .option("path", location)
+                .saveAsTable(f"{self.database(layer)}.{table}")
+            )
         return self.table(layer, table)
 
     def create(self, df: DataFrame, layer: str, table: str) -> DataFrame:
@@ -168,11 +188,11 @@ def merge_into(warehouse: Warehouse, layer: str, table: str, batch: DataFrame, n
     """Merge modeled ``batch`` rows into curated table ``table`` (one row per key)
     and register the result as the table's new version."""
     from trialspark.operators.merge import merge_curated
-    from trialspark.tables import modeled_schema
+    from trialspark.tables import KEY, modeled_schema
 
     current = warehouse.table(layer, table) if warehouse.exists(layer, table) else None
     merged = merge_curated(current, batch, name)
-    return warehouse.replace(merged, layer, table, schema=modeled_schema(name))
+    return warehouse.replace(merged, layer, table, schema=modeled_schema(name), bucket_by=KEY)
 
 
 def replace_many(
@@ -181,6 +201,7 @@ def replace_many(
     tables: Mapping[str, Callable[[], DataFrame]],
     schemas: Mapping[str, StructType] | None = None,
     parallelism: int = 8,
+    bucket_by: str | None = None,
 ) -> dict[str, DataFrame]:
     """Replace several independent tables of one layer, up to ``parallelism`` at a time.
 
@@ -192,7 +213,7 @@ def replace_many(
     schemas = schemas or {}
 
     def write(name: str) -> DataFrame:
-        return warehouse.replace(tables[name](), layer, name, schema=schemas.get(name))
+        return warehouse.replace(tables[name](), layer, name, schema=schemas.get(name), bucket_by=bucket_by)
 
     if parallelism <= 1:
         return {name: write(name) for name in tables}
