@@ -121,3 +121,34 @@ def test_curation_stream_matches_batch_curation_after_restart(spark, scratch_dir
     everything = spark.createDataFrame([r for b in batches for r in b], schema)
     expected = curate_table(model_table(everything, "clinical_studies_main"), "clinical_studies_main")
     assert _rows(VersionedCuratedTable(spark, root).read()) == _rows(expected)
+
+
+def test_staging_stream_reads_csv_extracts_with_multiline_fields(spark, scratch_dir):
+    inbox = os.path.join(scratch_dir, "inbox")
+    os.makedirs(inbox)
+    header = "nct_number,facility_name,facility_city,facility_state,facility_zip,facility_country,serialid,source_serialid\n"
+    # Made-up site rows; the second file holds a quoted line break and a leading-zero ZIP.
+    files = [
+        header + "NCT1,Site A,Lyon,,01234,France,1,11\n",
+        header + 'NCT2,"Site\nB",Boston,Massachusetts,02115,United States,2,12\nNCT2,"Site\nB",Boston,Massachusetts,02115,United States,2,12\n',
+    ]
+    staging = os.path.join(scratch_dir, "staging")
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+
+    def start():
+        return start_staging_stream(spark, inbox, staging, checkpoint, "locations", file_format="csv")
+
+    query = start()
+    for index, text in enumerate(files):
+        if index == 1:
+            query.stop()
+            query = start()
+        hidden = os.path.join(inbox, f".incoming-{index}")
+        with open(hidden, "w", encoding="utf-8") as handle:
+            handle.write(text)
+        os.rename(hidden, os.path.join(inbox, f"extract-{index}.csv"))
+        query.processAllAvailable()
+    query.stop()
+    rows = read_staging_output(spark, staging, "locations").orderBy("serialid").collect()
+    assert [r.facility_name for r in rows] == ["Site A", "Site\nB", "Site\nB"]
+    assert rows[0].facility_zip == "01234"
