@@ -21,6 +21,11 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def _labels(spark: SparkSession, names: Sequence[tuple[str, ...]], columns: Sequence[str]) -> DataFrame:
+    """A small DataFrame of table labels, so tables without rows still get a row."""
+    return spark.createDataFrame([tuple(n) for n in names], ", ".join(f"{c} string" for c in columns))
+
+
 def key_cardinality(df: DataFrame, key: str = KEY) -> DataFrame:
     """One row: all rows, rows with a key, and distinct non-null keys."""
     return df.agg(
@@ -31,18 +36,29 @@ def key_cardinality(df: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def audit_key_cardinality(tables: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
-    """Row count against key counts for ``(layer, table_name, df, key)`` entries."""
-    rows = [
-        key_cardinality(df, key).select(
-            F.lit(layer).alias("layer"),
-            F.lit(name).alias("table_name"),
-            "row_count",
-            "non_null_keys",
-            "distinct_keys",
-        )
-        for layer, name, df, key in tables
-    ]
-    return _union(rows)
+    """Row count against key counts for ``(layer, table_name, df, key)`` entries.
+
+    The keys of all tables are unioned with their labels and counted in one
+    aggregation, so the audit costs one shuffle however many tables it covers.
+    """
+    keyed = _union(
+        [
+            df.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.col(key).cast("string").alias("key"))
+            for layer, name, df, key in tables
+        ]
+    )
+    counts = keyed.groupBy("layer", "table_name").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count("key").alias("non_null_keys"),
+        F.count_distinct("key").alias("distinct_keys"),
+    )
+    spark = tables[0][2].sparkSession
+    labels = _labels(spark, [(layer, name) for layer, name, _, _ in tables], ("layer", "table_name"))
+    return labels.join(counts, ["layer", "table_name"], "left").select(
+        "layer",
+        "table_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "non_null_keys", "distinct_keys")],
+    )
 
 
 def audit_candidate_keys(df: DataFrame, candidates: Sequence[str] = (KEY, "rank")) -> DataFrame:
@@ -74,26 +90,31 @@ def key_occurrences(df: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _labelled_occurrences(tables: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
+    """``(table_name, key_column, key_value, occurrences)`` over all tables in one
+    aggregation; the counts combine map-side, so a hot key costs one row per task."""
+    keyed = _union(
+        [
+            df.select(
+                F.lit(name).alias("table_name"),
+                F.lit(label).alias("key_column"),
+                F.col(key).cast("string").alias("key_value"),
+            )
+            for name, label, df, key in tables
+        ]
+    )
+    return keyed.groupBy("table_name", "key_column", "key_value").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def audit_duplicate_keys(tables: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
     """Key values held by more than one row, for ``(table_name, key_column, df, key)`` entries."""
-    rows = [
-        key_occurrences(df, key)
-        .where(F.col("occurrences") > 1)
-        .select(F.lit(name).alias("table_name"), F.lit(label).alias("key_column"), "key_value", "occurrences")
-        for name, label, df, key in tables
-    ]
-    return _union(rows)
+    return _labelled_occurrences(tables).where(F.col("occurrences") > 1)
 
 
 def audit_singleton_keys(tables: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
     """Key values held by exactly one row, for ``(table_name, df, key)`` entries."""
-    rows = [
-        key_occurrences(df, key)
-        .where(F.col("occurrences") == 1)
-        .select(F.lit(name).alias("table_name"), "key_value")
-        for name, df, key in tables
-    ]
-    return _union(rows)
+    counted = _labelled_occurrences([(name, "key", df, key) for name, df, key in tables])
+    return counted.where(F.col("occurrences") == 1).select("table_name", "key_value")
 
 
 def audit_duplicate_records(df: DataFrame, columns: Sequence[str], limit: int = 10, key: str = KEY) -> DataFrame:
@@ -108,16 +129,21 @@ def audit_duplicate_records(df: DataFrame, columns: Sequence[str], limit: int =
 
 
 def audit_orphans(parent: DataFrame, children: Mapping[str, DataFrame], key: str = KEY) -> DataFrame:
-    """Rows of each child whose key is null or missing from ``parent``; zero counts kept."""
-    parent_keys = parent.select(key).where(F.col(key).isNotNull()).distinct()
-    rows = [
-        child.select(key)
-        .join(parent_keys, key, "left_anti")
-        .agg(F.count(F.lit(1)).alias("orphan_rows"))
-        .select(F.lit(name).alias("table_name"), "orphan_rows")
-        for name, child in children.items()
-    ]
-    return _union(rows)
+    """Rows of each child whose key is null or missing from ``parent``; zero counts kept.
+
+    All children's keys are unioned with their table names and checked against
+    the parent's distinct keys in one join.
+    """
+    keyed = _union([child.select(F.lit(name).alias("table_name"), F.col(key).alias("child_key")) for name, child in children.items()])
+    parent_keys = (
+        parent.select(F.col(key).alias("child_key")).where(F.col("child_key").isNotNull()).distinct().withColumn("present", F.lit(True))
+    )
+    marked = keyed.join(parent_keys, "child_key", "left")
+    counts = marked.groupBy("table_name").agg(F.count_if(F.col("present").isNull()).alias("orphan_rows"))
+    labels = _labels(parent.sparkSession, [(n,) for n in children], ("table_name",))
+    return labels.join(counts, "table_name", "left").select(
+        "table_name", F.coalesce(F.col("orphan_rows"), F.lit(0)).cast("bigint").alias("orphan_rows")
+    )
 
 
 def audit_referential_integrity(
@@ -132,14 +158,10 @@ def audit_referential_integrity(
     parent's distinct keys marks the missing ones; tables without rows still
     get a row of zeros.
     """
-    per_key = _union(
-        [
-            df.groupBy(F.col(child_key).alias("child_key"))
-            .agg(F.count(F.lit(1)).alias("rows"))
-            .select(F.lit(name).alias("table_name"), "child_key", "rows")
-            for name, (df, child_key) in children.items()
-        ]
+    keyed = _union(
+        [df.select(F.lit(name).alias("table_name"), F.col(child_key).alias("child_key")) for name, (df, child_key) in children.items()]
     )
+    per_key = keyed.groupBy("table_name", "child_key").agg(F.count(F.lit(1)).alias("rows"))
     parent_keys = parent.select(F.col(key).alias("child_key")).where(F.col("child_key").isNotNull()).distinct()
     marked = per_key.join(
         parent_keys.withColumn("present", F.lit(True)), "child_key", "left"
@@ -157,22 +179,20 @@ def audit_referential_integrity(
 
 
 def audit_curated_unique(tables: Mapping[str, DataFrame], key: str = KEY) -> DataFrame:
-    """After curation: rows, distinct keys (null as one), keys held twice or more, pass flag."""
-    rows = []
-    for name, df in tables.items():
-        per_key = key_occurrences(df, key)
-        summary = per_key.agg(
-            F.coalesce(F.sum("occurrences"), F.lit(0)).cast("bigint").alias("row_count"),
-            F.count(F.lit(1)).alias("distinct_keys"),
-            F.count_if(F.col("occurrences") > 1).alias("duplicated_keys"),
-        )
-        rows.append(
-            summary.select(
-                F.lit(name).alias("table_name"),
-                "row_count",
-                "distinct_keys",
-                "duplicated_keys",
-                (F.col("duplicated_keys") == 0).alias("passed"),
-            )
-        )
-    return _union(rows)
+    """After curation: rows, distinct keys (null as one), keys held twice or more, pass flag.
+
+    Keys of all tables are counted in one aggregation and summarised per table.
+    """
+    per_key = _labelled_occurrences([(name, key, df, key) for name, df in tables.items()])
+    summary = per_key.groupBy("table_name").agg(
+        F.sum("occurrences").cast("bigint").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_keys"),
+        F.count_if(F.col("occurrences") > 1).alias("duplicated_keys"),
+    )
+    spark = next(iter(tables.values())).sparkSession
+    labels = _labels(spark, [(n,) for n in tables], ("table_name",))
+    filled = labels.join(summary, "table_name", "left").select(
+        "table_name",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("row_count", "distinct_keys", "duplicated_keys")],
+    )
+    return filled.withColumn("passed", F.col("duplicated_keys") == 0)
