@@ -52,9 +52,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _same_edges(left: DataFrame, right: DataFrame) -> bool:
-    if left.count() != right.count():
-        return False
-    return left.join(right, ["hi", "lo"], "left_anti").isEmpty()
+    """Whether two distinct edge sets are equal, decided in one Spark job: an
+    edge in both sets sums to 3, an edge in one set only to 1 or 2."""
+    sides = left.withColumn("side", F.lit(1)).unionByName(right.withColumn("side", F.lit(2)))
+    unmatched = sides.groupBy("hi", "lo").agg(F.sum("side").alias("sides")).where(F.col("sides") != 3)
+    return unmatched.isEmpty()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -66,7 +68,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     ensure_checkpoint_dir(vertices.sparkSession)
     current = _orient(edges).checkpoint()
     for _ in range(max_rounds):
-        stepped = _small_star(_large_star(current).checkpoint()).checkpoint()
+        stepped = _small_star(_large_star(current)).checkpoint()
         if _same_edges(stepped, current):
             current = stepped
             break

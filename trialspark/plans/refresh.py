@@ -9,11 +9,11 @@ every finished table usable and a rerun starts from the extracts again.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialspark.operators.audits import audit_key_cardinality
 from trialspark.operators.curation import curate_table
 from trialspark.operators.modeling import model_table
 from trialspark.sources.catalog import Warehouse, replace_many
@@ -29,13 +29,17 @@ from trialspark.tables import (
 )
 
 
-def layer_summary(df: DataFrame, layer: str, name: str, key: str) -> DataFrame:
-    """One row: layer, table, rows, distinct non-null keys and null keys."""
-    return df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct(key).alias("distinct_keys"),
-        F.count_if(F.col(key).isNull()).alias("null_keys"),
-    ).select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count", "distinct_keys", "null_keys")
+def layer_summaries(tables: list[tuple[str, str, DataFrame, str]]) -> DataFrame:
+    """Per ``(layer, table_name, df, key)``: rows, distinct non-null keys and null keys,
+    counted for all tables in one aggregation."""
+    counts = audit_key_cardinality(tables)
+    return counts.select(
+        "layer",
+        "table_name",
+        "row_count",
+        "distinct_keys",
+        (F.col("row_count") - F.col("non_null_keys")).alias("null_keys"),
+    )
 
 
 def refresh_registry(
@@ -81,7 +85,7 @@ def refresh_registry(
     if dump:
         for name in CURATED_TABLES:
             warehouse.dump_records(curated[name], "curated", name, "after")
-    summaries = [layer_summary(df, "staging", t, staged_key(t)) for t, df in staging.items()]
-    summaries += [layer_summary(df, "modeled", n, KEY) for n, df in modeled.items()]
-    summaries += [layer_summary(df, "curated", n, KEY) for n, df in curated.items()]
-    return reduce(DataFrame.unionByName, summaries)
+    written = [("staging", t, df, staged_key(t)) for t, df in staging.items()]
+    written += [("modeled", n, df, KEY) for n, df in modeled.items()]
+    written += [("curated", n, df, KEY) for n, df in curated.items()]
+    return layer_summaries(written)
