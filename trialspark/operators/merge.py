@@ -25,11 +25,14 @@ def merge_curated(current: DataFrame | None, batch: DataFrame, name: str) -> Dat
     """The curated table after merging modeled ``batch`` rows into ``current``.
 
     Null keys are one key, as in curation, so the merge matches them null-safely.
+    The curated batch holds each key once, so its keys need no further
+    deduplication, and being small they are broadcast: rows of untouched keys
+    stream through a map-side anti join.
     """
     incoming = curate_table(batch, name)
     if current is None:
         return incoming
-    keys = incoming.select(F.col(KEY).alias("__merge_key")).distinct()
+    keys = incoming.select(F.col(KEY).alias("__merge_key"))
     matches = current[KEY].eqNullSafe(keys["__merge_key"])
     untouched = current.join(keys, matches, "left_anti")
     contested = current.join(keys, matches, "left_semi").unionByName(incoming)

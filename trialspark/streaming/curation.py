@@ -37,15 +37,23 @@ class VersionedCuratedTable:
         self.root = root.rstrip("/")
         self.name = name
         self.log_path = os.path.join(self.root, "_versions")
+        self._known: tuple[int, str] | None = None
 
     def latest(self) -> tuple[int, str] | None:
-        """``(batch_id, path)`` of the newest complete version, if any."""
+        """``(batch_id, path)`` of the newest complete version, if any.
+
+        The log is read once per process (after a restart it holds every
+        version written before); later versions written here are remembered.
+        """
+        if self._known is not None:
+            return self._known
         try:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
             rows = log.orderBy(F.desc("batch_id")).limit(1).collect()
         except AnalysisException:
             return None
-        return (rows[0]["batch_id"], rows[0]["path"]) if rows else None
+        self._known = (rows[0]["batch_id"], rows[0]["path"]) if rows else None
+        return self._known
 
     def read(self) -> DataFrame:
         """Current rows; an empty table before the first batch."""
@@ -68,6 +76,7 @@ class VersionedCuratedTable:
         merged.write.parquet(path)
         entry = self.spark.createDataFrame([(batch_id, path)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._known = (batch_id, path)
 
 
 def start_curation_stream(
