@@ -26,8 +26,9 @@ def merge_curated(current: DataFrame | None, batch: DataFrame, name: str) -> Dat
 
     Null keys are one key, as in curation, so the merge matches them null-safely.
     The curated batch holds each key once, so its keys need no further
-    deduplication, and being small they are broadcast: rows of untouched keys
-    stream through a map-side anti join.
+    deduplication.  A batch's keys are usually few; adaptive execution then
+    broadcasts them once measured, and rows of untouched keys stream through a
+    map-side anti join instead of being shuffled.
     """
     incoming = curate_table(batch, name)
     if current is None:
