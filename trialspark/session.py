@@ -76,14 +76,36 @@ def cluster_conf(
     }
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
     value = spark.conf.get("spark.checkpoint.dir", None)
     if value:
         return value
-    value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return None
+    context = _context(spark)
+    if context is not None:
+        value = context.getConf().get("spark.checkpoint.dir", None)
+    return value or None
+
+
+def _is_local(spark: SparkSession) -> bool:
+    context = _context(spark)
+    master = context.master if context is not None else spark.conf.get("spark.master", "")
+    return master.startswith("local")
+
+
+def _set_checkpoint_dir(spark: SparkSession, folder: str) -> None:
+    context = _context(spark)
+    if context is None:
+        spark.conf.set("spark.checkpoint.dir", folder)
+    elif context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
 
 
 def work_root(spark: SparkSession) -> str:
@@ -97,27 +119,25 @@ def work_root(spark: SparkSession) -> str:
     """
     configured = _configured_checkpoint_dir(spark)
     if configured:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(configured)
+        _set_checkpoint_dir(spark, configured)
         return configured.rstrip("/")
     local = spark.conf.get(_LOCAL_ROOT_KEY, None)
     if local:
         return local
-    if not spark.sparkContext.master.startswith("local"):
-        raise ValueError(
-            "spark.checkpoint.dir is not set; name a folder shared by all executors"
-        )
+    if not _is_local(spark):
+        raise ValueError("spark.checkpoint.dir is not set; name a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="trialspark-")
     spark.conf.set(_LOCAL_ROOT_KEY, local)
-    spark.sparkContext.setCheckpointDir(os.path.join(local, "checkpoints"))
+    _set_checkpoint_dir(spark, os.path.join(local, "checkpoints"))
     return local
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable directory; return it."""
     root = work_root(spark)
-    current = spark.sparkContext.getCheckpointDir()
-    if current is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-        current = spark.sparkContext.getCheckpointDir()
-    return current
+    context = _context(spark)
+    if context is None:
+        return spark.conf.get("spark.checkpoint.dir", root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(os.path.join(root, "checkpoints"))
+    return context.getCheckpointDir()
