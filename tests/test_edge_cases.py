@@ -135,3 +135,30 @@ def test_clean_and_empty_children_keep_zero_rows(spark):
         spark, parent, {"clean": (clean, "nct_number"), "empty": (empty, "nct_number")}
     ).collect()}
     assert got == {"clean": (1, 0), "empty": (0, 0)}
+
+
+def test_listing_cut_keeps_ties_and_matches_the_full_join(spark):
+    from trialspark.plans.previews import leading_rows, list_drug_collaborators
+
+    rows = spark.createDataFrame([(None,), (1,), (2,), (2,), (3,)], "s bigint")
+    assert sorted((r.s is None, r.s) for r in leading_rows(rows, "s", 3).collect()) == [
+        (False, 1), (False, 2), (False, 2), (True, None)
+    ]
+    interventions = spark.createDataFrame(
+        [(f"NCT{i % 3}", "Drug", f"Agent {i}", None, i) for i in range(20)] + [("NCT9", "Device", "x", None, 0)],
+        "nct_number string, intervention_type string, intervention_name string, arm_group_label string, serialid bigint",
+    )
+    collaborators = spark.createDataFrame(
+        [("NCT0", f"Org {j}", "Other", j) for j in range(5)] + [("NCT1", "Org X", None, 9)],
+        "nct_number string, collaborator_agency string, collaborator_agency_class string, serialid bigint",
+    )
+    got = [tuple(r) for r in list_drug_collaborators(interventions, collaborators).collect()]
+    pairs = []
+    for key, kind, name, _, serial in interventions.collect():
+        if kind != "Drug":
+            continue
+        partners = [c for c in collaborators.collect() if c[0] == key] or [(key, None, None, None)]
+        for c in partners:
+            pairs.append(((serial, key, kind, name, c[1] or "", c[2] or ""), (key, kind, name, c[1], c[2])))
+    expected = [row for _, row in sorted(pairs, key=lambda p: (p[0][0], p[0][1], p[0][2], p[0][3], p[1][3] is not None, p[0][4], p[1][4] is not None, p[0][5]))[:12]]
+    assert got == expected

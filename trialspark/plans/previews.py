@@ -1,11 +1,13 @@
 """Previews of staged tables and listings over modeled joins.
 
 A preview filters a staged table exactly, sorts by registry number and then by
-the returned columns (nulls first), and keeps the first few rows.  A listing
+the returned columns (nulls first), and keeps the first few rows; Spark plans it
+as a top-k, where every task keeps its own best rows and only those meet in the
+final merge, so the limit never forces a full sort of the table.  A listing
 joins a modeled child to its study (or another child), sorts by the child's
-``serialid`` and keeps twelve rows.  Spark plans each as a top-k: every task
-keeps its own best rows and only those meet in the final merge, so the limit
-never forces a full sort of the table.
+``serialid`` and keeps twelve rows.  It first cuts the driving rows to those
+that can still reach the first twelve and joins only them, so whole tables are
+never joined and a study's rows are never all paired with each other.
 """
 
 from __future__ import annotations
@@ -157,49 +159,106 @@ def preview_by_pmid(citations: DataFrame, pmid: int = 21518985) -> DataFrame:
 
 # -- listings over modeled joins ---------------------------------------------
 
+def leading_rows(rows: DataFrame, serial: str, k: int) -> DataFrame:
+    """Rows whose ``serial`` is at most the ``k``-th smallest (nulls first).
+
+    In a listing ordered first by the driving row's serial, every driving row
+    yields at least one output row, so no row with a larger serial can reach
+    the first ``k``.  Keeping only these rows lets the listing join a handful
+    of rows instead of joining whole tables (and, for a many-to-many listing,
+    instead of emitting every pair of a study's rows).  Ties on the cut-off
+    serial are all kept, so the result stays exact.
+    """
+    first = rows.select(serial).orderBy(F.col(serial).asc_nulls_first()).limit(k)
+    cutoff = first.select(F.max(serial)).scalar()
+    return rows.where(F.col(serial).isNull() | (F.col(serial) <= cutoff))
+
+
+def rows_of_keys(other: DataFrame, leading: DataFrame) -> DataFrame:
+    """Rows of ``other`` whose registry number occurs among ``leading`` rows.
+
+    Rows sharing a serial are copies of one record, so the leading rows of a
+    listing hold at most as many registry numbers as the listing has rows.
+    That small set is computed once as a scalar subquery and filters the scan
+    of ``other``, so the final join never shuffles the whole table.
+    """
+    keys = leading.select(F.collect_set(KEY)).scalar()
+    return other.where(F.array_contains(keys, F.col(KEY)))
+
+
 def _listing(joined: DataFrame, condition: Column, serial: Column, columns: Sequence[str]) -> DataFrame:
     columns = list(columns)
     ordered = joined.where(condition).orderBy(serial.asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in columns])
     return ordered.limit(LISTING_ROWS).select(*columns)
 
 
-def _with_study(child: DataFrame, studies: DataFrame, child_columns: Sequence[str]) -> DataFrame:
-    left = child.select(KEY, F.col("serialid").alias("child_serialid"), *child_columns)
-    return left.join(studies.select(KEY, *SPONSOR_COLUMNS), KEY)
+def _study_keys(studies: DataFrame) -> DataFrame:
+    return studies.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+
+
+def _child_with_study(child: DataFrame, studies: DataFrame, condition: Column, child_columns: Sequence[str]) -> DataFrame:
+    """Matching child rows that have a study, cut to the listing's leading rows,
+    joined to their study's sponsor columns."""
+    matched = (
+        child.where(condition)
+        .select(KEY, F.col("serialid").alias("child_serialid"), *child_columns)
+        .join(_study_keys(studies), KEY, "left_semi")
+    )
+    leading = leading_rows(matched, "child_serialid", LISTING_ROWS)
+    return leading.join(rows_of_keys(studies.select(KEY, *SPONSOR_COLUMNS), leading), KEY)
 
 
 def list_experimental_arm_sponsors(studies: DataFrame, arm_groups: DataFrame) -> DataFrame:
     cols = ["arm_group_label", "arm_group_type", "description"]
-    joined = _with_study(arm_groups, studies, cols)
-    return _listing(joined, _eq("arm_group_type", "Experimental"), F.col("child_serialid"), [KEY, *cols, *SPONSOR_COLUMNS])
+    condition = _eq("arm_group_type", "Experimental")
+    joined = _child_with_study(arm_groups, studies, condition, cols)
+    return _listing(joined, condition, F.col("child_serialid"), [KEY, *cols, *SPONSOR_COLUMNS])
 
 
 def list_drug_sponsors(studies: DataFrame, interventions: DataFrame) -> DataFrame:
     cols = ["intervention_type", "intervention_name"]
-    joined = _with_study(interventions, studies, cols)
-    return _listing(joined, _eq("intervention_type", "Drug"), F.col("child_serialid"), [KEY, *cols, *SPONSOR_COLUMNS])
+    condition = _eq("intervention_type", "Drug")
+    joined = _child_with_study(interventions, studies, condition, cols)
+    return _listing(joined, condition, F.col("child_serialid"), [KEY, *cols, *SPONSOR_COLUMNS])
 
 
 def list_safety_sponsors(studies: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Outcomes flagged as safety issues, with their study's sponsor columns."""
     cols = ["measure", "safety_issue"]
-    joined = _with_study(outcomes, studies, cols)
-    return _listing(joined, _eq("safety_issue", True), F.col("child_serialid"), [KEY, *cols, *SPONSOR_COLUMNS])
+    condition = _eq("safety_issue", True)
+    joined = _child_with_study(outcomes, studies, condition, cols)
+    return _listing(joined, condition, F.col("child_serialid"), [KEY, *cols, *SPONSOR_COLUMNS])
 
 
 def list_drug_collaborators(interventions: DataFrame, collaborators: DataFrame) -> DataFrame:
-    left = interventions.select(
+    """Drug interventions paired with every collaborator of the same study (an
+    intervention without one keeps a row of nulls), first twelve pairs.
+
+    Only the leading interventions are paired, so a study with many
+    interventions and many collaborators never has all its pairs emitted.
+    """
+    condition = _eq("intervention_type", "Drug")
+    drugs = interventions.where(condition).select(
         KEY, F.col("serialid").alias("child_serialid"), "intervention_type", "intervention_name"
     )
-    right = collaborators.select(KEY, "collaborator_agency", "collaborator_agency_class")
-    joined = left.join(right, KEY, "left")
+    leading = leading_rows(drugs, "child_serialid", LISTING_ROWS)
+    right = rows_of_keys(collaborators.select(KEY, "collaborator_agency", "collaborator_agency_class"), leading)
+    joined = leading.join(right, KEY, "left")
     cols = [KEY, "intervention_type", "intervention_name", "collaborator_agency", "collaborator_agency_class"]
-    return _listing(joined, _eq("intervention_type", "Drug"), F.col("child_serialid"), cols)
+    return _listing(joined, condition, F.col("child_serialid"), cols)
 
 
 def list_sponsor_eligibility(eligibility: DataFrame, parties: DataFrame) -> DataFrame:
+    """Eligibility rules of studies next to their sponsor-type responsible party,
+    first twelve by the party's serialid."""
     party_cols = ["name_title", "organization", "investigator_affiliation", "investigator_full_name"]
-    right = parties.select(KEY, F.col("serialid").alias("party_serialid"), "type", *party_cols)
-    joined = eligibility.select(KEY, *ELIGIBILITY_COLUMNS).join(right, KEY, "left")
+    condition = _eq("type", "Sponsor")
+    sponsors = (
+        parties.where(condition)
+        .select(KEY, F.col("serialid").alias("party_serialid"), "type", *party_cols)
+        .join(_study_keys(eligibility), KEY, "left_semi")
+    )
+    leading = leading_rows(sponsors, "party_serialid", LISTING_ROWS)
+    joined = rows_of_keys(eligibility.select(KEY, *ELIGIBILITY_COLUMNS), leading).join(leading, KEY)
     cols = [KEY, *ELIGIBILITY_COLUMNS, *party_cols]
-    return _listing(joined, _eq("type", "Sponsor"), F.col("party_serialid"), cols)
+    return _listing(joined, condition, F.col("party_serialid"), cols)
