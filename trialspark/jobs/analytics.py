@@ -13,18 +13,22 @@ STUDIES = "clinical_studies_main"
 
 
 def sites_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Site records and distinct studies per staged site country."""
     return analytics.sites_by_country(staged(spark, folder, "locations"))
 
 
 def termination_rate_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed, terminated and withdrawn curated studies per phase, and the terminated share."""
     return analytics.termination_rate_by_phase(curated(spark, folder, STUDIES))
 
 
 def studies_by_start_year_and_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated studies per start year and sponsor class, with the class's share of the year."""
     return analytics.studies_by_start_year_and_class(curated(spark, folder, STUDIES))
 
 
 def cohort_condition_prior_treatment(spark: SparkSession, folder: str) -> DataFrame:
+    """For each cohort trial in the registry: did its condition already have an earlier completed drug study?"""
     return analytics.cohort_condition_prior_treatment(
         curated(spark, folder, STUDIES),
         curated(spark, folder, "interventions"),
@@ -33,6 +37,7 @@ def cohort_condition_prior_treatment(spark: SparkSession, folder: str) -> DataFr
 
 
 def sponsor_prior_treatment_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cohort sponsor: share of its registry-listed trials whose condition was already treated."""
     return analytics.sponsor_prior_treatment_share(
         curated(spark, folder, STUDIES),
         curated(spark, folder, "interventions"),
@@ -41,36 +46,44 @@ def sponsor_prior_treatment_share(spark: SparkSession, folder: str) -> DataFrame
 
 
 def prior_treatment_by_sponsor_class(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sponsor class: share of drug studies whose condition was already treated."""
     return analytics.prior_treatment_by_sponsor_class(
         curated(spark, folder, STUDIES), curated(spark, folder, "interventions")
     )
 
 
 def sponsor_condition_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cohort sponsor: trials, distinct conditions and the top condition's share."""
     return analytics.sponsor_condition_concentration(curated(spark, folder, "cohort_trials"))
 
 
 def duration_by_phase(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days from start to completion of curated studies per phase."""
     return analytics.duration_by_phase(curated(spark, folder, STUDIES))
 
 
 def reconcile_cohort_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cohort listings whose status differs from the curated registry status."""
     return analytics.reconcile_cohort_status(staged(spark, folder, "cohort_trials"), curated(spark, folder, STUDIES))
 
 
 def approx_distinct_facilities_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched distinct facility names (within a few percent) and exact rows per site country."""
     return analytics.approx_distinct_facilities_by_country(staged(spark, folder, "locations"))
 
 
 def approx_enrollment_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketched median, 90th and 99th percentile enrollment per study status."""
     return analytics.approx_enrollment_quantiles(curated(spark, folder, STUDIES))
 
 
 def collaborator_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Organizations grouped into collaboration networks linked by shared studies."""
     return components.collaborator_components(curated(spark, folder, STUDIES), staged(spark, folder, "collaborators"))
 
 
 def predict_termination(spark: SparkSession, folder: str) -> DataFrame:
+    """Random-forest probability that a held-out labelled study ends terminated rather than completed."""
     return termination.predict_termination(
         curated(spark, folder, STUDIES),
         curated(spark, folder, "interventions"),

@@ -32,24 +32,30 @@ def _publish(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def v_completed_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored view of completed studies per collaborator class over the curated catalog tables."""
     return _publish(spark, folder, "v_completed_cases")
 
 
 def v_terminated_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored view of terminated studies per collaborator class over the curated catalog tables."""
     return _publish(spark, folder, "v_terminated_cases")
 
 
 def v_eligibility_gender_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored view of the sponsor class by eligibility gender crosstab."""
     return _publish(spark, folder, "v_eligibility_gender_count")
 
 
 def v_avg_enrollment(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored view of registry against cohort enrollment figures."""
     return _publish(spark, folder, "v_avg_enrollment")
 
 
 def v_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored view of registry against cohort status shares."""
     return _publish(spark, folder, "v_status")
 
 
 def v_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored view of the cohort's top conditions in the cohort and the registry."""
     return _publish(spark, folder, "v_conditions")
