@@ -63,8 +63,12 @@ def test_key_by_and_group_by_key(spark):
     df = spark.createDataFrame([("NCT1", 1), ("NCT1", 2), (None, 3)], "nct_number string, serialid bigint")
     pairs = key_by(df, "nct_number").collect()
     assert [r["key"] for r in pairs] == ["NCT1", "NCT1", None]
-    groups = {r["key"]: len(r["records"]) for r in group_by_key(df, "nct_number").collect()}
-    assert groups == {"NCT1": 2, None: 1}
+    grouped = group_by_key(df, "nct_number", partitions=3)
+    per_partition = grouped.rdd.glom().map(lambda rows: [r["nct_number"] for r in rows]).collect()
+    holders = {key: [i for i, part in enumerate(per_partition) if key in part] for key in ("NCT1", None)}
+    assert all(len(found) == 1 for found in holders.values())
+    for part in per_partition:
+        assert part == sorted(part, key=lambda k: (k is not None, k or ""))
 
 
 def test_dedupe_sample_limits_before_deduplicating(spark):
