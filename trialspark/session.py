@@ -56,7 +56,7 @@ def cluster_conf(
 
     Scans split files into partitions of about ``target_partition_mb``; shuffles
     start with three partitions per core and adaptive execution coalesces
-    them to the same target size.  A shuffle partition several times the
+    them to the same target size (size first, not parallelism first).  A shuffle partition several times the
     median and above the target size is split when it feeds a join, which is
     how a registry number holding a large share of a child table is handled.
     Broadcasts stay at Spark's measured-size threshold.
@@ -65,6 +65,7 @@ def cluster_conf(
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": target,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
