@@ -25,6 +25,7 @@ def test_reports_stay_in_the_jvm(spark, sf001):
 
 def test_curation_limits_each_key_before_the_shuffle(spark, sf001):
     text = plan_text(curated(spark, sf001, "locations"))
+    assert len(re.findall(r"^\(\d+\) Exchange", text, flags=re.M)) == 1
     assert "WindowGroupLimit" in text
     first_limit = text.index("WindowGroupLimit")
     first_exchange = text.index("Exchange")
