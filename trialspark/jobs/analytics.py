@@ -52,6 +52,15 @@ def prior_treatment_by_sponsor_class(spark: SparkSession, folder: str) -> DataFr
     )
 
 
+def prior_treatment_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per start year, large-company versus other drug studies and the share targeting already-treated conditions."""
+    return analytics.prior_treatment_trend(
+        curated(spark, folder, STUDIES),
+        curated(spark, folder, "interventions"),
+        curated(spark, folder, "cohort_trials"),
+    )
+
+
 def sponsor_condition_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Per cohort sponsor: trials, distinct conditions and the top condition's share."""
     return analytics.sponsor_condition_concentration(curated(spark, folder, "cohort_trials"))

@@ -130,6 +130,32 @@ def prior_treatment_by_sponsor_class(studies: DataFrame, interventions: DataFram
     return _prior_share(flagged, "lead_sponsor_agency_class", "drug_studies")
 
 
+def prior_treatment_trend(studies: DataFrame, interventions: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Per start year, for large-company and other sponsors: drug studies and the
+    share whose condition already had an earlier completed drug study.
+
+    A study counts as large-company when its lead sponsor text equals a sponsor
+    of the cohort.  A rising share for large companies means their new drug
+    studies increasingly target conditions that already have a treatment.
+    """
+    drug_keys = interventions.where(F.col("intervention_type") == F.lit("Drug")).select(KEY)
+    dated = studies.where(F.col("start_date").isNotNull()).select(
+        KEY, "condition", "start_date", "lead_sponsor_agency"
+    )
+    drug_studies = dated.join(drug_keys, KEY, "left_semi")
+    sponsors = cohort.select(F.col("sponsor").alias("lead_sponsor_agency")).where(F.col("lead_sponsor_agency").isNotNull()).distinct()
+    marked = drug_studies.join(sponsors.withColumn("large_company", F.lit(True)), "lead_sponsor_agency", "left")
+    marked = marked.withColumn("large_company", F.coalesce(F.col("large_company"), F.lit(False)))
+    flagged = with_prior_treatment(marked.withColumn("start_year", F.year("start_date")), studies, interventions)
+    counted = flagged.groupBy("start_year", "large_company").agg(
+        F.count(F.lit(1)).alias("drug_studies"),
+        F.count("has_prior_treatment").alias("known"),
+        F.count_if(F.col("has_prior_treatment")).alias("with_prior_treatment"),
+    )
+    share = F.try_divide(F.col("with_prior_treatment").cast("double"), F.col("known").cast("double"))
+    return counted.withColumn("prior_treatment_share", share)
+
+
 def sponsor_condition_concentration(cohort: DataFrame) -> DataFrame:
     """Per cohort sponsor: trials, distinct conditions and the share of the most
     frequent non-null condition (0 when every condition is null)."""
