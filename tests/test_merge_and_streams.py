@@ -8,6 +8,7 @@ from collections import Counter
 
 from trialspark.operators.curation import curate_table
 from trialspark.operators.merge import merge_curated
+from trialspark.sources.catalog import Warehouse
 from trialspark.streaming.curation import VersionedCuratedTable, start_curation_stream
 from trialspark.streaming.ingest import read_staging_output, start_staging_stream
 from trialspark.tables import staged_schema
@@ -104,9 +105,10 @@ def test_curation_stream_matches_batch_curation_after_restart(spark, scratch_dir
     ]
     root = os.path.join(scratch_dir, "curated")
     checkpoint = os.path.join(scratch_dir, "checkpoint")
+    warehouse = Warehouse(spark, root=os.path.join(scratch_dir, "wh"), layers={"curated": "streamed_curated"})
 
     def start():
-        return start_curation_stream(spark, inbox, root, checkpoint)
+        return start_curation_stream(spark, inbox, root, checkpoint, warehouse=warehouse)
 
     query = start()
     for index, batch in enumerate(batches):
@@ -121,6 +123,7 @@ def test_curation_stream_matches_batch_curation_after_restart(spark, scratch_dir
     everything = spark.createDataFrame([r for b in batches for r in b], schema)
     expected = curate_table(model_table(everything, "clinical_studies_main"), "clinical_studies_main")
     assert _rows(VersionedCuratedTable(spark, root).read()) == _rows(expected)
+    assert _rows(warehouse.table("curated", "clinical_studies_main")) == _rows(expected)
 
 
 def test_staging_stream_reads_csv_extracts_with_multiline_fields(spark, scratch_dir):

@@ -98,6 +98,11 @@ class Warehouse:
         return self.spark.table(self.qualified(layer, table))
 
     # -- writes --------------------------------------------------------------
+    def register(self, layer: str, table: str, location: str, schema: StructType) -> DataFrame:
+        """Point table ``layer.table`` at Parquet files already written at ``location``."""
+        self._register(layer, table, location, schema)
+        return self.table(layer, table)
+
     def _register(self, layer: str, table: str, location: str, schema: StructType) -> None:
         self.create_database(layer)
         name = self.qualified(layer, table)

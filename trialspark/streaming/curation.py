@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trialspark.operators.merge import merge_curated
 from trialspark.operators.modeling import model_table
-from trialspark.sources.catalog import conform
+from trialspark.sources.catalog import Warehouse, conform
 from trialspark.streaming.ingest import extract_stream
 from trialspark.tables import MODELED, modeled_schema
 
@@ -30,12 +30,23 @@ LOG_SCHEMA = "batch_id bigint, path string"
 
 
 class VersionedCuratedTable:
-    """A curated table kept as logged versions under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str, name: str = "clinical_studies_main") -> None:
+    """A curated table kept as logged versions under ``root``.
+
+    With a ``warehouse``, the catalog table ``curated.<name>`` is pointed at
+    each new version, so readers can query the current table by name.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str = "clinical_studies_main",
+        warehouse: Warehouse | None = None,
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name
+        self.warehouse = warehouse
         self.log_path = os.path.join(self.root, "_versions")
         self._known: tuple[int, str] | None = None
 
@@ -77,6 +88,8 @@ class VersionedCuratedTable:
         entry = self.spark.createDataFrame([(batch_id, path)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
         self._known = (batch_id, path)
+        if self.warehouse is not None:
+            self.warehouse.register("curated", self.name, path, modeled_schema(self.name))
 
 
 def start_curation_stream(
@@ -87,10 +100,12 @@ def start_curation_stream(
     name: str = "clinical_studies_main",
     file_format: str = "parquet",
     files_per_batch: int = 1,
+    warehouse: Warehouse | None = None,
 ) -> StreamingQuery:
-    """Merge every new file of staged listings into the curated table at ``table_root``."""
+    """Merge every new file of staged listings into the curated table at ``table_root``
+    (and, with ``warehouse``, keep ``curated.<name>`` pointing at its newest version)."""
     source = MODELED[name].source
-    table = VersionedCuratedTable(spark, table_root, name)
+    table = VersionedCuratedTable(spark, table_root, name, warehouse)
     stream = extract_stream(spark, source_dir, source, file_format, files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
