@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections import Counter
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from trialspark.functions.predicates import not_in
 from trialspark.operators.audits import audit_duplicate_keys, audit_duplicate_records, audit_orphans, audit_referential_integrity
 from trialspark.plans import cross_dataset, reports
@@ -162,3 +165,25 @@ def test_listing_cut_keeps_ties_and_matches_the_full_join(spark):
             pairs.append(((serial, key, kind, name, c[1] or "", c[2] or ""), (key, kind, name, c[1], c[2])))
     expected = [row for _, row in sorted(pairs, key=lambda p: (p[0][0], p[0][1], p[0][2], p[0][3], p[1][3] is not None, p[0][4], p[1][4] is not None, p[0][5]))[:12]]
     assert got == expected
+
+
+_values = st.lists(st.sampled_from(["a", "b", "c", None]), max_size=6)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=list(HealthCheck))
+@given(left=_values, right=_values)
+def test_not_in_matches_sql_on_random_inputs(spark, left, right):
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("CREATE TABLE l (x VARCHAR)")
+    con.execute("CREATE TABLE r (v VARCHAR)")
+    if left:
+        con.executemany("INSERT INTO l VALUES (?)", [(x,) for x in left])
+    if right:
+        con.executemany("INSERT INTO r VALUES (?)", [(v,) for v in right])
+    expected = Counter(row[0] for row in con.execute("SELECT x FROM l WHERE x NOT IN (SELECT v FROM r)").fetchall())
+    df = spark.createDataFrame([(x,) for x in left], "x string")
+    values = spark.createDataFrame([(v,) for v in right], "v string")
+    got = Counter(r.x for r in not_in(df, "x", values).collect())
+    assert got == expected

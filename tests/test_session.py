@@ -19,3 +19,12 @@ def test_cluster_conf_scales_shuffle_partitions_with_cores():
     assert conf["spark.sql.shuffle.partitions"] == "24000"
     assert conf["spark.sql.adaptive.skewJoin.enabled"] == "true"
     assert cluster_conf(2, 2)["spark.sql.shuffle.partitions"] == "200"
+
+
+def test_command_line_lists_every_job():
+    from trialspark.__main__ import available_jobs
+
+    jobs = available_jobs()
+    for name in ("refresh_registry", "completed_by_collaborator_class", "curate_locations", "audit_orphans", "v_status"):
+        assert name in jobs
+    assert all(fn.__doc__ for fn in jobs.values())
