@@ -43,6 +43,12 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _default_buckets(spark: SparkSession) -> int:
+    """The session's shuffle partitions, or 200 when that setting is not a number."""
+    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    return int(value) if str(value).isdigit() else 200
+
+
 class Warehouse:
     """Databases for the staging, modeled, curated and reporting layers.
 
@@ -64,7 +70,7 @@ class Warehouse:
         self.root = (root or os.path.join(work_root(spark), "warehouse")).rstrip("/")
         self.layers = dict(DEFAULT_LAYERS)
         self.layers.update(layers or {})
-        self.key_buckets = key_buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        self.key_buckets = key_buckets or _default_buckets(spark)
         self._created: set[str] = set()
 
     # -- names and locations -------------------------------------------------
