@@ -108,3 +108,19 @@ def test_record_dumps_are_json_lines(spark, scratch_dir):
     path = warehouse.dump_records(df, "curated", "t", "before")
     lines = [r.value for r in spark.read.text(path).collect()]
     assert lines == ['{"nct_number":"NCT1","serialid":1}']
+
+
+def test_failed_bucketed_write_keeps_the_old_table(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    warehouse = Warehouse(spark, root=scratch_dir, layers={"curated": "safe_curated"})
+    good = spark.createDataFrame([("NCT1", 1)], "nct_number string, serialid bigint")
+    warehouse.replace(good, "curated", "t", bucket_by="nct_number")
+    # A made-up failing row: the write raises while the new version is produced.
+    bad = good.select("nct_number", F.raise_error(F.lit("boom")).cast("bigint").alias("serialid"))
+    with pytest.raises(Exception):
+        warehouse.replace(bad, "curated", "t", bucket_by="nct_number")
+    assert [tuple(r) for r in warehouse.table("curated", "t").collect()] == [("NCT1", 1)]
+    replaced = warehouse.replace(good.withColumn("serialid", F.lit(2).cast("bigint")), "curated", "t", bucket_by="nct_number")
+    assert [tuple(r) for r in replaced.collect()] == [("NCT1", 2)]
+    assert [t.name for t in spark.catalog.listTables("safe_curated") if t.name.startswith("t__")] == []

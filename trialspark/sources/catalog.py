@@ -140,15 +140,18 @@ class Warehouse:
             df.write.format("parquet").mode("errorifexists").save(location)
             self._register(layer, table, location, df.schema)
         else:
+            # Write under a fresh name first, so a failed write leaves the old table in place.
             self.create_database(layer)
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, table)}")
+            staged_name = f"{table}__{os.path.basename(location).replace('-', '_')}"
             (
                 df.write.format("parquet")
                 .bucketBy(self.key_buckets, bucket_by)
                 .sortBy(bucket_by)
                 .option("path", location)
-                .saveAsTable(f"{self.database(layer)}.{table}")
+                .saveAsTable(f"{self.database(layer)}.{staged_name}")
             )
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, table)}")
+            self.spark.sql(f"ALTER TABLE {self.qualified(layer, staged_name)} RENAME TO {self.qualified(layer, table)}")
         return self.table(layer, table)
 
     def create(self, df: DataFrame, layer: str, table: str) -> DataFrame:
