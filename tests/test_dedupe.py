@@ -117,3 +117,19 @@ def test_dedupe_by_key_default_order_uses_all_columns(spark):
     df = spark.createDataFrame([("k", 2, "b"), ("k", 1, "z"), ("k", 1, "a")], "k string, n int, s string")
     assert [tuple(r) for r in dedupe_by_key(df, ["k"]).collect()] == [("k", 1, "a")]
     assert dedupe_by_key(df.where(F.lit(False)), ["k"]).count() == 0
+
+
+def test_curation_with_a_key_holding_a_third_of_the_rows(spark):
+    rows = spark.range(60000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("NCT00010000")).otherwise(F.format_string("NCT%08d", F.col("id"))).alias("nct_number"),
+        F.format_string("Site %d", F.col("id") % 97).alias("facility_name"),
+        F.lit(None).cast("string").alias("facility_city"),
+        F.lit(None).cast("string").alias("facility_state"),
+        F.lit(None).cast("string").alias("facility_zip"),
+        F.lit("United States").alias("facility_country"),
+        (F.lit(100000) - F.col("id")).alias("serialid"),
+    ).repartition(16)
+    out = curate_table(rows, "locations")
+    hot = out.where(F.col("nct_number") == "NCT00010000").collect()
+    assert len(hot) == 1 and hot[0]["serialid"] == 100000 - 59997
+    assert out.count() == 1 + 40000
