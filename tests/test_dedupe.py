@@ -121,7 +121,7 @@ def test_dedupe_by_key_default_order_uses_all_columns(spark):
 
 def test_curation_with_a_key_holding_a_third_of_the_rows(spark):
     rows = spark.range(60000).select(
-        F.when(F.col("id") % 3 == 0, F.lit("NCT00010000")).otherwise(F.format_string("NCT%08d", F.col("id"))).alias("nct_number"),
+        F.when(F.col("id") % 3 == 0, F.lit("NCT00010000")).otherwise(F.format_string("NCT1%07d", F.col("id"))).alias("nct_number"),
         F.format_string("Site %d", F.col("id") % 97).alias("facility_name"),
         F.lit(None).cast("string").alias("facility_city"),
         F.lit(None).cast("string").alias("facility_state"),
