@@ -140,3 +140,22 @@ def test_termination_model_beats_chance_on_held_out_studies(spark):
     assert all(0.0 <= r["terminated_probability"] <= 1.0 for r in rows)
     assert scored.select("nct_number").distinct().count() == len(rows)
     assert area_under_roc(scored) >= 0.60
+
+
+def test_duplicate_records_by_table_matches_each_table(spark, sf001):
+    import json
+
+    from trialspark.jobs import audits as audit_jobs
+    from trialspark.jobs.common import modeled
+    from trialspark.operators.audits import audit_duplicate_records
+    from trialspark.tables import KEY, MODELED
+
+    combined = audit_jobs.audit_duplicate_records_by_table(spark, sf001).collect()
+    tables = {r.table_name for r in combined}
+    assert "locations" in tables and "cohort_trials" not in tables
+    for name in tables:
+        columns = (KEY,) + MODELED[name].natural_key
+        expected = [(tuple(r[c] for c in columns), r.occurrences) for r in audit_duplicate_records(modeled(spark, sf001, name), columns).collect()]
+        got = [(tuple(json.loads(r.natural_key)[c] for c in columns), r.occurrences) for r in combined if r.table_name == name]
+        normal = lambda pairs: sorted((tuple(str(v) for v in key), n) for key, n in pairs)
+        assert normal(got) == normal(expected), name

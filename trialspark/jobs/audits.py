@@ -50,6 +50,12 @@ def audit_duplicate_records(spark: SparkSession, folder: str) -> DataFrame:
     return audits.audit_duplicate_records(modeled(spark, folder, "locations"), (KEY,) + spec.natural_key)
 
 
+def audit_duplicate_records_by_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most repeated natural keys of every modeled table, in one labelled result."""
+    tables = {t: (modeled(spark, folder, t), (KEY,) + MODELED[t].natural_key) for t in MODELED_TABLES}
+    return audits.audit_duplicate_records_by_table({t: v for t, v in tables.items() if len(v[1]) > 1})
+
+
 def audit_orphans(spark: SparkSession, folder: str) -> DataFrame:
     """Curated child rows without a curated study, per child (eligibility included)."""
     children = {t: curated(spark, folder, t) for t in CHILD_TABLES + ("eligibility",)}

@@ -128,6 +128,22 @@ def audit_duplicate_records(df: DataFrame, columns: Sequence[str], limit: int =
     return counted.orderBy(F.desc("occurrences"), *[F.col(c).asc_nulls_first() for c in columns]).limit(limit)
 
 
+def audit_duplicate_records_by_table(
+    tables: Mapping[str, tuple[DataFrame, Sequence[str]]], limit: int = 10, key: str = KEY
+) -> DataFrame:
+    """:func:`audit_duplicate_records` for several tables in one labelled result.
+
+    Each table keeps its own natural key, so the key is returned as JSON text
+    (nulls written out) next to the table's name and the occurrences.
+    """
+    parts = []
+    for name, (df, columns) in tables.items():
+        top = audit_duplicate_records(df, columns, limit, key)
+        natural_key = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+        parts.append(top.select(F.lit(name).alias("table_name"), natural_key.alias("natural_key"), "occurrences"))
+    return _union(parts)
+
+
 def audit_orphans(parent: DataFrame, children: Mapping[str, DataFrame], key: str = KEY) -> DataFrame:
     """Rows of each child whose key is null or missing from ``parent``; zero counts kept.
 
