@@ -1,14 +1,15 @@
 """Full refresh: staging, modeled and curated layers rebuilt from the extracts.
 
-One session walks the table specs in order.  Every table is replaced rather
-than appended to, so running the refresh twice leaves the same tables.  Each
-layer reads the previous layer's written tables, so a failure part-way leaves
-every finished table usable and a rerun starts from the extracts again.
+One session walks the table specs.  Every table is replaced rather than
+appended to, so running the refresh twice leaves the same tables.  Curated
+tables read the written modeled tables, so a failure part-way leaves every
+finished table usable and a rerun starts from the extracts again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from trialspark.operators.audits import audit_key_cardinality
 from trialspark.operators.curation import curate_table
 from trialspark.operators.modeling import model_table
-from trialspark.sources.catalog import Warehouse, replace_many
+from trialspark.sources.catalog import Warehouse, conform, replace_many
 from trialspark.tables import (
     CURATED_TABLES,
     KEY,
@@ -50,27 +51,36 @@ def refresh_registry(
 ) -> DataFrame:
     """Write the 12 staged, 14 modeled and 13 curated tables; return their counts.
 
-    ``extracts`` maps each staged table name to its rows.  Tables of one layer
-    are independent and are written ``parallelism`` at a time; each layer starts
-    once the previous one is written.  Curated tables are bucketed by registry
-    number, so reports joining them read co-located buckets without a shuffle.  The result has one row per written table
-    (39 in all).  A study date that does not parse fails the refresh while the
+    ``extracts`` maps each staged table name to its rows.  Staging tables are
+    the typed extracts and modeled tables are projections of the same rows, so
+    both layers are written at once, ``parallelism`` tables at a time each;
+    curated tables then read the written modeled tables.  Curated tables are
+    bucketed by registry number, so reports joining them read co-located
+    buckets without a shuffle.  The result has one row per written table (39
+    in all).  A study date that does not parse fails the refresh while the
     modeled studies are written.
     """
-    staging = replace_many(
-        warehouse,
-        "staging",
-        {t: (lambda t=t: extracts[t]) for t in STAGED_TABLES},
-        {t: staged_schema(t) for t in STAGED_TABLES},
-        parallelism,
-    )
-    modeled = replace_many(
-        warehouse,
-        "modeled",
-        {n: (lambda n=n: model_table(warehouse.table("staging", MODELED[n].source), n)) for n in MODELED_TABLES},
-        {n: modeled_schema(n) for n in MODELED_TABLES},
-        parallelism,
-    )
+    typed = {t: conform(extracts[t], staged_schema(t)) for t in STAGED_TABLES}
+    warehouse.create_database("staging")
+    warehouse.create_database("modeled")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        staging_job = pool.submit(
+            replace_many,
+            warehouse,
+            "staging",
+            {t: (lambda t=t: typed[t]) for t in STAGED_TABLES},
+            {t: staged_schema(t) for t in STAGED_TABLES},
+            parallelism,
+        )
+        modeled_job = pool.submit(
+            replace_many,
+            warehouse,
+            "modeled",
+            {n: (lambda n=n: model_table(typed[MODELED[n].source], n)) for n in MODELED_TABLES},
+            {n: modeled_schema(n) for n in MODELED_TABLES},
+            parallelism,
+        )
+        staging, modeled = staging_job.result(), modeled_job.result()
     if dump:
         for name in CURATED_TABLES:
             warehouse.dump_records(modeled[name], "curated", name, "before")
