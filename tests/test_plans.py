@@ -78,3 +78,16 @@ def test_curated_catalog_tables_join_without_a_shuffle(spark, sf001, scratch_dir
     join_part = text[text.index("SortMergeJoin") :]
     assert "Bucketed: true" in text
     assert "Exchange hashpartitioning(nct_number" not in join_part
+
+
+def test_report_join_reuses_the_curation_shuffles(spark, sf001):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        text = plan_text(reports.completed_by_collaborator_class(spark, sf001))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert "SortMergeJoin" in text
+    hashed = re.findall(r"Arguments: hashpartitioning\(nct_number#\d+, \d+\)", text)
+    assert len(hashed) == 2, hashed
