@@ -17,11 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trialspark.functions.joins import join_hot_keys
 from trialspark.session import ensure_checkpoint_dir
 from trialspark.tables import KEY
 
-MAX_ROUNDS = 200
-
 
 def _orient(edges: DataFrame) -> DataFrame:
     """Undirected edges as ``(hi, lo)`` with ``hi > lo``, without loops or repeats."""
@@ -39,13 +38,13 @@ def _large_star(edges: DataFrame) -> DataFrame:
     )
     smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     larger = both.where(F.col("v") > F.col("u"))
-    return _orient(larger.join(smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b")))
+    return _orient(join_hot_keys(larger, smallest, "u").select(F.col("v").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect a node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("hi").agg(F.min("lo").alias("m"))
-    joined = edges.join(smallest, "hi")
+    joined = join_hot_keys(edges, smallest, "hi")
     to_min = joined.select(F.col("lo").alias("a"), F.col("m").alias("b"))
     self_to_min = smallest.select(F.col("hi").alias("a"), F.col("m").alias("b"))
     return _orient(to_min.unionByName(self_to_min))
@@ -59,23 +58,28 @@ def _same_edges(left: DataFrame, right: DataFrame) -> bool:
     return unmatched.isEmpty()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every vertex with the smallest vertex of its component.
+def linked_components(edges: DataFrame) -> DataFrame:
+    """``(id, component)`` of every vertex that ``edges`` (columns ``a`` and ``b``, undirected)
+    link to a smaller one; ``component`` is the smallest vertex reachable.
 
-    ``vertices`` has one column ``id``; ``edges`` has columns ``a`` and ``b``
-    (undirected).  Returns ``(id, component)``.
+    Rounds go on until the edges no longer change.
     """
-    ensure_checkpoint_dir(vertices.sparkSession)
+    ensure_checkpoint_dir(edges.sparkSession)
     current = _orient(edges).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         stepped = _small_star(_large_star(current)).checkpoint()
         if _same_edges(stepped, current):
-            current = stepped
-            break
+            return stepped.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
         current = stepped
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    linked = current.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every vertex with the smallest vertex of its component.
+
+    ``vertices`` has one column ``id``; ``edges`` has columns ``a`` and ``b``
+    (undirected).  Returns ``(id, component)``.
+    """
+    linked = linked_components(edges)
     alone = vertices.select("id").distinct().join(linked.select("id"), "id", "left_anti")
     return linked.unionByName(alone.select("id", F.col("id").alias("component")))
 
@@ -97,7 +101,7 @@ def collaboration_graph(studies: DataFrame, collaborators: DataFrame) -> tuple[D
         .distinct()
     )
     hub = members.groupBy(KEY).agg(F.min("org").alias("hub"))
-    edges = members.join(hub, KEY).select(F.col("org").alias("a"), F.col("hub").alias("b"))
+    edges = join_hot_keys(members, hub, KEY).select(F.col("org").alias("a"), F.col("hub").alias("b"))
     return vertices, edges
 
 
@@ -107,6 +111,6 @@ def collaborator_components(studies: DataFrame, collaborators: DataFrame) -> Dat
     vertices, edges = collaboration_graph(studies, collaborators)
     labels = connected_components(vertices, edges)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "component").select(
+    return join_hot_keys(labels, sizes, "component").select(
         F.col("id").alias("organization"), "component", "component_size"
     )
