@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from trialspark.llm.text_features import code_points, ngram_hashes, text_batches, word_hashes
 
-BATCH = 64
+BATCH = 32
 
 
 def _features(texts: list[str], buckets: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -104,9 +104,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from rows whose ``label`` is 1 (good) or 0; other rows teach nothing.
 
-    All of ``labelled`` is used and its features are gathered on the driver, so
-    pass a bounded sample (see :func:`bounded_sample`).  Without any row the
-    model scores every text 0.5.
+    All of ``labelled`` is used and one task learns from its features, so pass a
+    bounded sample (see :func:`bounded_sample`).  Without any row the model
+    scores every text 0.5.
     """
     known = labelled.where(F.col(text).isNotNull() & F.col(label).isin(0, 1))
 
@@ -127,10 +127,18 @@ def fit_quality_model(
                 })
 
     named = known.select(F.xxhash64(key).alias("key"), F.col(label).cast("int").alias("label"), F.col(text).alias("text"))
-    rows = named.mapInPandas(describe, "key long, label int, bucket array<int>, share array<float>").toPandas()
-    if rows.empty:
+    rows = named.mapInPandas(describe, "key long, label int, bucket array<int>, share array<float>")
+
+    def learn(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if held := list(frames):
+            ordered = pd.concat(held).sort_values(["key", "label"], kind="stable")
+            model = _train(ordered, buckets, dimensions, epochs, rate, seed)
+            yield pd.DataFrame({"weight": [model.weight], "bias": [model.bias]})
+
+    learned = rows.repartition(1).mapInPandas(learn, "weight array<float>, bias double").collect()
+    if not learned:
         return QualityModel(np.zeros(buckets, np.float32))
-    return _train(rows.sort_values(["key", "label"], kind="stable"), buckets, dimensions, epochs, rate, seed)
+    return QualityModel(np.array(learned[0]["weight"], np.float32), learned[0]["bias"])
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
