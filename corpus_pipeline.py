@@ -22,28 +22,33 @@ from trialspark.session import work_root
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from the folder's labels, scores 0.5 or more."""
+    jobs.small_batches(spark)
     model = jobs.quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(quality_score(F.col("text"), model) >= 0.5)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in one of the languages that the corpus is labelled with."""
+    jobs.small_batches(spark)
     found = identify_language(F.col("text"), jobs.language_model(docs))
     return docs.withColumn("_found", found).where((F.col("_found.language") != UNDETERMINED) & (F.col("_found.score") >= 0.5)).drop("_found")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, with three-word shingles and up to two differing bits."""
+    jobs.small_batches(spark)
     return drop_near_duplicates(docs, shingle=3, distance=2)
 
 
 def keep_first_of_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 50 or more words that stand in an earlier one."""
+    jobs.small_batches(spark)
     return drop_repeated_passages(docs, least=50).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of 1024 tokens."""
+    jobs.small_batches(spark)
     pieces = token_pieces(docs, jobs.tokenizer_file(), capacity=1024)
     return pack_pieces(pieces, docs.count() // jobs.DOCUMENTS_PER_GROUP + 1)
 

@@ -28,7 +28,13 @@ PIECE_MODEL = "piece_bpe_32k.model"
 DOCUMENTS_PER_GROUP = 4000
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand Python tasks a thousand rows at a time: whole texts are long, and a batch is held in memory twice."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 

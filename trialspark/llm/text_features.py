@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-BATCH_CHARS = 1 << 20
+BATCH_CHARS = 1 << 19
 _MIX = np.uint32(0x9E3779B1)
 _STEP = np.uint32(0x85EBCA77)
 _letters: list[np.ndarray] = []
