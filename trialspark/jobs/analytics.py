@@ -97,5 +97,6 @@ def predict_termination(spark: SparkSession, folder: str) -> DataFrame:
         curated(spark, folder, STUDIES),
         curated(spark, folder, "interventions"),
         curated(spark, folder, "collaborators"),
-        curated(spark, folder, "clinical_results"),
+        curated(spark, folder, "locations"),
+        curated(spark, folder, "arm_groups"),
     )

@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialspark.session import ensure_checkpoint_dir
 from trialspark.tables import KEY
 
 CATEGORICAL = ("phase", "lead_sponsor_agency_class", "study_type", "enrollment_type", "intervention_type")
@@ -31,9 +32,9 @@ NUMERIC = (
     "start_year",
     "number_of_arms",
     "has_collaborator",
-    "has_results",
+    "sites",
+    "arms",
 )
-MAX_LAG_DAYS = 3650.0
 
 
 def is_held_out(key: Column) -> Column:
@@ -55,7 +56,8 @@ def termination_features(
     studies: DataFrame,
     interventions: DataFrame,
     collaborators: DataFrame,
-    results: DataFrame | None = None,
+    locations: DataFrame,
+    arm_groups: DataFrame,
 ) -> DataFrame:
     """One row per labelled study with its label and model inputs."""
     base = labelled_studies(studies)
@@ -66,7 +68,7 @@ def termination_features(
         *[F.coalesce(F.col(c), F.lit("missing")).alias(c) for c in CATEGORICAL if c != "intervention_type"],
         F.coalesce(F.log1p(F.col("enrollment").cast("double")), F.lit(0.0)).alias("log_enrollment"),
         F.col("enrollment").isNull().cast("double").alias("enrollment_missing"),
-        F.least(F.greatest(lag, F.lit(-MAX_LAG_DAYS)), F.lit(MAX_LAG_DAYS)).alias("registration_lag"),
+        lag.alias("registration_lag"),
         F.coalesce((F.col("first_received_date") > F.col("completion_date")).cast("double"), F.lit(0.0)).alias(
             "late_registration"
         ),
@@ -80,16 +82,16 @@ def termination_features(
     ).drop("kind")
     partnered = collaborators.select(KEY).distinct().withColumn("has_collaborator", F.lit(1.0))
     features = features.join(partnered, KEY, "left").fillna(0.0, ["has_collaborator"])
-    if results is not None:
-        reported = results.select(KEY).distinct().withColumn("has_results", F.lit(1.0))
-        features = features.join(reported, KEY, "left").fillna(0.0, ["has_results"])
-    else:
-        features = features.withColumn("has_results", F.lit(0.0))
+    for listed, name in ((locations, "sites"), (arm_groups, "arms")):
+        counted = listed.groupBy(KEY).agg(F.count(F.lit(1)).cast("double").alias(name))
+        features = features.join(counted, KEY, "left").fillna(0.0, [name])
     return features
 
 
 def termination_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep"
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL],
         outputCols=[f"{c}_vec" for c in CATEGORICAL],
@@ -101,20 +103,22 @@ def termination_pipeline() -> Pipeline:
     model = RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=100, maxDepth=5, seed=7
     )
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def predict_termination(
     studies: DataFrame,
     interventions: DataFrame,
     collaborators: DataFrame,
-    results: DataFrame | None = None,
+    locations: DataFrame,
+    arm_groups: DataFrame,
 ) -> DataFrame:
     """Train on labelled studies outside the held-out set; score the held-out ones.
 
     Returns ``(nct_number, label, terminated_probability)`` per held-out study.
     """
-    features = termination_features(studies, interventions, collaborators, results)
+    ensure_checkpoint_dir(studies.sparkSession)
+    features = termination_features(studies, interventions, collaborators, locations, arm_groups).checkpoint()
     train = features.where(~is_held_out(F.col(KEY)))
     test = features.where(is_held_out(F.col(KEY)))
     fitted = termination_pipeline().fit(train)
