@@ -125,6 +125,14 @@ def test_curation_stream_matches_batch_curation_after_restart(spark, scratch_dir
     assert _rows(VersionedCuratedTable(spark, root).read()) == _rows(expected)
     assert _rows(warehouse.table("curated", "clinical_studies_main")) == _rows(expected)
 
+    # A stream that starts over counts its batches from 0 again and reads every file anew.
+    _drop(spark, [study("NCT4", 8, "Completed")], schema, inbox, len(batches))
+    query = start_curation_stream(spark, inbox, root, os.path.join(scratch_dir, "fresh"), warehouse=warehouse)
+    query.processAllAvailable()
+    query.stop()
+    found = {r["nct_number"]: r["serialid"] for r in warehouse.table("curated", "clinical_studies_main").collect()}
+    assert found == {r["nct_number"]: r["serialid"] for r in expected.collect()} | {"NCT4": 8}
+
 
 def test_staging_stream_reads_csv_extracts_with_multiline_fields(spark, scratch_dir):
     inbox = os.path.join(scratch_dir, "inbox")

@@ -3,11 +3,10 @@
 Each micro-batch is modeled and merged into the curated table (one row per
 registry number; the lower ``serialid`` wins).  The table lives under one
 folder as numbered versions: a batch writes a fresh version folder and then
-appends ``(batch_id, path)`` to a small version log.  The newest logged version
-is the table.  If Spark replays a batch after a failure, the log shows it was
-already merged and the batch is skipped; since merging is idempotent, even a
-repeated merge would leave the same rows.  The stream's own checkpoint records
-which files each batch read, so a restart loses and repeats nothing.
+appends ``(version, path)`` to a small version log.  The newest logged version
+is the table.  Merging is idempotent, so a batch that Spark replays after a
+failure is merged again and leaves the same rows, and a stream that starts over
+with a new checkpoint loses none.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from trialspark.sources.catalog import Warehouse, conform
 from trialspark.streaming.ingest import extract_stream
 from trialspark.tables import MODELED, modeled_schema
 
-LOG_SCHEMA = "batch_id bigint, path string"
+LOG_SCHEMA = "version bigint, path string"
 
 
 class VersionedCuratedTable:
@@ -51,7 +50,7 @@ class VersionedCuratedTable:
         self._known: tuple[int, str] | None = None
 
     def latest(self) -> tuple[int, str] | None:
-        """``(batch_id, path)`` of the newest complete version, if any.
+        """``(version, path)`` of the newest complete version, if any.
 
         The log is read once per process (after a restart it holds every
         version written before); later versions written here are remembered.
@@ -60,10 +59,10 @@ class VersionedCuratedTable:
             return self._known
         try:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-            rows = log.orderBy(F.desc("batch_id")).limit(1).collect()
+            rows = log.orderBy(F.desc("version")).limit(1).collect()
         except AnalysisException:
             return None
-        self._known = (rows[0]["batch_id"], rows[0]["path"]) if rows else None
+        self._known = (rows[0]["version"], rows[0]["path"]) if rows else None
         return self._known
 
     def read(self) -> DataFrame:
@@ -73,21 +72,20 @@ class VersionedCuratedTable:
             return self.spark.createDataFrame([], modeled_schema(self.name))
         return self.spark.read.schema(modeled_schema(self.name)).parquet(latest[1])
 
-    def merge_batch(self, staged_batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of staged rows; a batch already logged is skipped."""
+    def merge_batch(self, staged_batch: DataFrame) -> None:
+        """Merge one micro-batch of staged rows, whether or not it was merged before."""
         latest = self.latest()
-        if latest is not None and latest[0] >= batch_id:
-            return
+        version = latest[0] + 1 if latest is not None else 0
         current = None
         if latest is not None:
             current = self.spark.read.schema(modeled_schema(self.name)).parquet(latest[1])
         batch = model_table(staged_batch, self.name)
         merged = conform(merge_curated(current, batch, self.name), modeled_schema(self.name))
-        path = os.path.join(self.root, f"batch-{batch_id:012d}-{uuid.uuid4().hex[:12]}")
+        path = os.path.join(self.root, f"version-{version:012d}-{uuid.uuid4().hex[:12]}")
         merged.write.parquet(path)
-        entry = self.spark.createDataFrame([(batch_id, path)], LOG_SCHEMA)
+        entry = self.spark.createDataFrame([(version, path)], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._known = (batch_id, path)
+        self._known = (version, path)
         if self.warehouse is not None:
             self.warehouse.register("curated", self.name, path, modeled_schema(self.name))
 
@@ -99,7 +97,7 @@ def start_curation_stream(
     checkpoint_dir: str,
     name: str = "clinical_studies_main",
     file_format: str = "parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     warehouse: Warehouse | None = None,
 ) -> StreamingQuery:
     """Merge every new file of staged listings into the curated table at ``table_root``
@@ -109,7 +107,7 @@ def start_curation_stream(
     stream = extract_stream(spark, source_dir, source, file_format, files_per_batch)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge_batch(batch, batch_id)
+        table.merge_batch(batch)
 
     return (
         stream.writeStream.foreachBatch(upsert)

@@ -17,13 +17,18 @@ from trialspark.tables import staged_schema
 
 
 def extract_stream(
-    spark: SparkSession, source_dir: str, table: str, file_format: str = "parquet", files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, table: str, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Streaming DataFrame over extract files of ``table`` landing in ``source_dir``."""
-    reader = spark.readStream.schema(staged_schema(table)).option("maxFilesPerTrigger", files_per_batch)
+    """Streaming DataFrame over extract files of ``table`` landing in ``source_dir``.
+
+    A batch takes all files that have arrived, or at most ``files_per_batch``.
+    A CSV file whose header or values do not fit the table stops the stream.
+    """
+    reader = spark.readStream.schema(staged_schema(table))
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "csv":
-        options = {k: v for k, v in CSV_READ_OPTIONS.items() if k != "mode"}
-        return reader.options(**options).csv(source_dir)
+        return reader.options(**CSV_READ_OPTIONS).csv(source_dir)
     return reader.format(file_format).load(source_dir)
 
 
@@ -34,7 +39,7 @@ def start_staging_stream(
     checkpoint_dir: str,
     table: str = "locations",
     file_format: str = "parquet",
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append every new extract file of ``table`` to the staging folder."""
     stream = extract_stream(spark, source_dir, table, file_format, files_per_batch)
