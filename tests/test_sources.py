@@ -7,6 +7,8 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
 from trialspark.sources.catalog import Warehouse
 from trialspark.sources.csv_files import load_csv_extract, read_csv_extract, write_csv_extract
 from trialspark.tables import staged_schema
@@ -124,3 +126,28 @@ def test_failed_bucketed_write_keeps_the_old_table(spark, scratch_dir):
     replaced = warehouse.replace(good.withColumn("serialid", F.lit(2).cast("bigint")), "curated", "t", bucket_by="nct_number")
     assert [tuple(r) for r in replaced.collect()] == [("NCT1", 2)]
     assert [t.name for t in spark.catalog.listTables("safe_curated") if t.name.startswith("t__")] == []
+
+
+SHORT_SCHEMA = StructType([StructField("nct_number", StringType()), StructField("serialid", LongType())])
+
+
+def test_csv_columns_are_found_by_header_in_any_order(spark, scratch_dir):
+    path = _write(scratch_dir, "short.csv", "serialid,extra,NCT\n7,x,NCT1\n")
+    rows = read_csv_extract(spark, path, SHORT_SCHEMA, renames={"NCT": "nct_number"}).collect()
+    assert [tuple(r) for r in rows] == [("NCT1", 7)]
+    with pytest.raises(ValueError, match="nct_number"):
+        read_csv_extract(spark, path, SHORT_SCHEMA)
+
+
+def test_a_csv_value_of_the_wrong_type_fails_the_read(spark, scratch_dir):
+    path = _write(scratch_dir, "bad.csv", "nct_number,serialid\nNCT1,oops\n")
+    with pytest.raises(Exception, match="MALFORMED|Malformed"):
+        read_csv_extract(spark, path, SHORT_SCHEMA).collect()
+
+
+def test_rows_appended_to_a_bucketed_table_can_be_read(spark, scratch_dir):
+    warehouse = Warehouse(spark, root=os.path.join(scratch_dir, "wh"), layers={"curated": "bucketed_append"})
+    rows = spark.createDataFrame([("NCT1", 1), ("NCT2", 2)], SHORT_SCHEMA)
+    warehouse.replace(rows, "curated", "t", bucket_by="nct_number")
+    both = warehouse.append(rows, "curated", "t")
+    assert both.groupBy("nct_number").count().where("count = 2").count() == 2

@@ -168,8 +168,7 @@ class Warehouse:
             return self.replace(df, layer, table)
         current = self.table(layer, table)
         df = conform(df, current.schema)
-        df.write.format("parquet").mode("append").save(self.location(layer, table))
-        self.spark.sql(f"REFRESH TABLE {self.qualified(layer, table)}")
+        df.write.insertInto(self.qualified(layer, table))  # keeps the table's buckets, unlike a write to its folder
         return self.table(layer, table)
 
     def dump_records(self, df: DataFrame, layer: str, table: str, stage: str) -> str:

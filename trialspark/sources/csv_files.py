@@ -15,7 +15,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trialspark.sources.catalog import Warehouse, replace_many
 from trialspark.tables import staged_schema
@@ -26,6 +26,7 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
+    "enforceSchema": "false",
 }
 
 CSV_WRITE_OPTIONS = {
@@ -37,12 +38,25 @@ CSV_WRITE_OPTIONS = {
 }
 
 
-def read_csv_extract(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv_extract(
+    spark: SparkSession, path: str, schema: StructType, renames: Mapping[str, str] | None = None
+) -> DataFrame:
     """Read one CSV extract (a file or a folder of files) with a declared schema.
 
-    An empty unquoted field reads as null; malformed records fail the read.
+    Columns are found by their header, in any order; ``renames`` maps a header
+    to the column it stands for.  Columns that are not declared are left out, a
+    missing one fails the read, and so do malformed records and files of one
+    folder whose headers differ.  An empty unquoted field reads as null.
     """
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
+    header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
+    column = {name: (renames or {}).get(name, name) for name in header}
+    given = {column[name]: name for name in header}
+    if missing := [name for name in schema.names if name not in given]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    types = {field.name: field.dataType for field in schema}
+    found = StructType([StructField(name, types.get(column[name], StringType())) for name in header])
+    rows = spark.read.schema(found).options(**CSV_READ_OPTIONS).csv(path)
+    return rows.select([F.col(f"`{given[name]}`").alias(name) for name in schema.names])
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
