@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialspark.functions.joins import join_hot_keys
 from trialspark.tables import KEY
 
 # Relative standard deviation asked of the distinct-count sketch (HyperLogLog++).
@@ -80,7 +81,7 @@ def with_prior_treatment(targets: DataFrame, studies: DataFrame, interventions:
     condition and no study is ever paired with another.
     """
     treated = first_completed_drug_start(studies, interventions)
-    joined = targets.join(treated, "condition", "left")
+    joined = join_hot_keys(targets, treated, "condition", "left")
     flag = (
         F.when(F.col("condition").isNull() | F.col("start_date").isNull(), F.lit(None).cast("boolean"))
         .otherwise(F.coalesce(F.col("first_treated") < F.col("start_date"), F.lit(False)))

@@ -135,8 +135,7 @@ def preview_country(locations: DataFrame, country: str = "China") -> DataFrame:
 
 def removed_country_lists(locations: DataFrame, studies: DataFrame) -> DataFrame:
     """Country lists of removed studies: sites whose registry number is no longer listed."""
-    removed = locations.join(studies.select(KEY).where(F.col(KEY).isNotNull()).distinct(), KEY, "left_anti")
-    return country_lists(removed)
+    return country_lists(locations).join(studies.select(KEY), KEY, "left_anti")
 
 
 def preview_removed_country(locations: DataFrame, studies: DataFrame, country: str = "United Kingdom") -> DataFrame:
