@@ -285,7 +285,7 @@ def sampled_encodings(documents: DataFrame, model: str, text: str = "text", key:
         pieces = pieces_of(shared.value)
         for batch in batches:
             keys, seeds, done = batch.column("key"), batch.column("seed").to_numpy().view(np.uint64), 0
-            for run in text_batches(batch.column("text").to_pylist(), 1 << 19):
+            for run in text_batches(batch.column("text").to_pylist(), 1 << 20):
                 *draws, (best_left,) = sample_segmentations(pieces, run, seeds[done : done + len(run)], k)
                 for number, (rows, log_prob, ids, count) in enumerate(draws):
                     above = np.clip(log_prob - best_left[rows], None, 700)
