@@ -9,12 +9,12 @@ from collections import Counter
 
 import duckdb
 
-from trialspark.tables import STAGED_TABLES
+from trialspark.tables import STAGED_TABLES, SUPPLEMENTS
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for table in STAGED_TABLES:
+    for table in STAGED_TABLES + SUPPLEMENTS:
         path = os.path.join(folder, f"{table}.parquet")
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     return con

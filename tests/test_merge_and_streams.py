@@ -7,9 +7,10 @@ import shutil
 from collections import Counter
 
 from trialspark.operators.curation import curate_table
-from trialspark.operators.merge import merge_curated
+from trialspark.operators.merge import MergedTable
+from trialspark.operators.modeling import model_table
 from trialspark.sources.catalog import Warehouse
-from trialspark.streaming.curation import VersionedCuratedTable, start_curation_stream
+from trialspark.streaming.curation import start_curation_stream
 from trialspark.streaming.ingest import read_staging_output, start_staging_stream
 from trialspark.tables import staged_schema
 
@@ -31,23 +32,51 @@ def _site_rows():
     ]
 
 
-def test_merging_batches_in_any_order_equals_curating_all(spark):
+def _merged(spark, folder, database):
+    return MergedTable(Warehouse(spark, root=os.path.join(folder, "wh"), layers={"curated": database}), "locations")
+
+
+def test_merging_batches_in_any_order_equals_curating_all(spark, scratch_dir):
     rows = _site_rows()
     whole = _rows(curate_table(spark.createDataFrame(rows, SITES), "locations"))
     for order in ([0, 1, 2], [2, 1, 0], [1, 0, 2]):
         batches = [rows[0:2], rows[2:4], rows[4:6]]
-        table = None
+        table = _merged(spark, scratch_dir, "merged_" + "".join(map(str, order)))
         for index in order:
-            table = merge_curated(table, spark.createDataFrame(batches[index], SITES), "locations")
-        assert _rows(table) == whole
-
-
-def test_merge_is_idempotent_and_keeps_lower_serialid(spark):
-    current = curate_table(spark.createDataFrame(_site_rows()[1:2], SITES), "locations")
-    batch = spark.createDataFrame(_site_rows()[0:1], SITES)
-    once = merge_curated(current, batch, "locations")
-    assert _rows(once) == Counter([_site_rows()[1]])
-    assert _rows(merge_curated(once, batch, "locations")) == _rows(once)
+            table.merge(spark.createDataFrame(batches[index], SITES))
+        assert _rows(table.read()) == whole
+
+
+def test_merge_is_idempotent_and_keeps_lower_serialid(spark, scratch_dir):
+    table = _merged(spark, scratch_dir, "merged_twice")
+    table.merge(spark.createDataFrame(_site_rows()[1:2], SITES))
+    for _ in range(2):
+        table.merge(spark.createDataFrame(_site_rows()[0:1], SITES))
+        assert _rows(table.read()) == Counter([_site_rows()[1]])
+
+
+def test_merge_writes_only_the_batch_and_compaction_keeps_every_row(spark, scratch_dir):
+    table = _merged(spark, scratch_dir, "merged_compacted")
+    warehouse = table.warehouse
+    warehouse.replace(curate_table(spark.createDataFrame(_site_rows()[:4], SITES), "locations"), "curated", "locations")
+    before = set(warehouse.table("curated", "locations").inputFiles())
+    table.merge(spark.createDataFrame(_site_rows()[4:], SITES))
+    assert set(warehouse.table("curated", "locations").inputFiles()) == before
+    assert warehouse.table("curated", "locations_updates").count() == 2
+    whole = _rows(curate_table(spark.createDataFrame(_site_rows(), SITES), "locations"))
+    assert _rows(table.read()) == whole
+    table.compact()
+    assert warehouse.table("curated", "locations_updates").count() == 0
+    assert _rows(warehouse.table("curated", "locations")) == _rows(table.read()) == whole
+
+
+def test_merged_rows_outlive_the_catalog(spark, scratch_dir):
+    table = _merged(spark, scratch_dir, "merged_lost")
+    table.merge(spark.createDataFrame(_site_rows(), SITES))
+    rows = _rows(table.read())
+    spark.sql("DROP VIEW merged_lost.locations_current")
+    spark.sql("DROP TABLE merged_lost.locations_updates")
+    assert _rows(_merged(spark, scratch_dir, "merged_lost").read()) == rows
 
 
 def _drop(spark, rows, schema, inbox, index):
@@ -103,12 +132,14 @@ def test_curation_stream_matches_batch_curation_after_restart(spark, scratch_dir
         [study("NCT1", 9, "Withdrawn"), study(None, 4, "Completed")],
         [study("NCT3", 1, "Completed"), study("NCT2", 2, "Completed")],
     ]
-    root = os.path.join(scratch_dir, "curated")
     checkpoint = os.path.join(scratch_dir, "checkpoint")
     warehouse = Warehouse(spark, root=os.path.join(scratch_dir, "wh"), layers={"curated": "streamed_curated"})
 
     def start():
-        return start_curation_stream(spark, inbox, root, checkpoint, warehouse=warehouse)
+        return start_curation_stream(warehouse, inbox, checkpoint)
+
+    def current():
+        return warehouse.table("curated", "clinical_studies_main_current")
 
     query = start()
     for index, batch in enumerate(batches):
@@ -118,19 +149,16 @@ def test_curation_stream_matches_batch_curation_after_restart(spark, scratch_dir
         _drop(spark, batch, schema, inbox, index)
         query.processAllAvailable()
     query.stop()
-    from trialspark.operators.modeling import model_table
-
     everything = spark.createDataFrame([r for b in batches for r in b], schema)
     expected = curate_table(model_table(everything, "clinical_studies_main"), "clinical_studies_main")
-    assert _rows(VersionedCuratedTable(spark, root).read()) == _rows(expected)
-    assert _rows(warehouse.table("curated", "clinical_studies_main")) == _rows(expected)
+    assert _rows(current()) == _rows(expected)
 
     # A stream that starts over counts its batches from 0 again and reads every file anew.
     _drop(spark, [study("NCT4", 8, "Completed")], schema, inbox, len(batches))
-    query = start_curation_stream(spark, inbox, root, os.path.join(scratch_dir, "fresh"), warehouse=warehouse)
+    query = start_curation_stream(warehouse, inbox, os.path.join(scratch_dir, "fresh"))
     query.processAllAvailable()
     query.stop()
-    found = {r["nct_number"]: r["serialid"] for r in warehouse.table("curated", "clinical_studies_main").collect()}
+    found = {r["nct_number"]: r["serialid"] for r in current().collect()}
     assert found == {r["nct_number"]: r["serialid"] for r in expected.collect()} | {"NCT4": 8}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialspark.jobs.common import curated, staged
 from trialspark.operators import components, termination
-from trialspark.plans import analytics
+from trialspark.plans import analytics, overviews, track_records
 
 STUDIES = "clinical_studies_main"
 
@@ -100,3 +100,36 @@ def predict_termination(spark: SparkSession, folder: str) -> DataFrame:
         curated(spark, folder, "locations"),
         curated(spark, folder, "arm_groups"),
     )
+
+
+def drug_innovation_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Drugs tested per start year, and how many of them for the first time, by large companies and overall."""
+    return track_records.drug_innovation_trend(
+        curated(spark, folder, STUDIES),
+        staged(spark, folder, "interventions"),
+        curated(spark, folder, "cohort_trials"),
+    )
+
+
+def organization_track_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed and terminated studies per sponsor or collaborator, its spellings merged."""
+    return track_records.organization_track_record(curated(spark, folder, STUDIES), staged(spark, folder, "collaborators"))
+
+
+def location_success(spark: SparkSession, folder: str) -> DataFrame:
+    """How often studies complete, by the city of their sites."""
+    return track_records.location_success(curated(spark, folder, STUDIES), staged(spark, folder, "locations"))
+
+
+def unreported_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Completed studies with neither posted nor published results, per completion year and sponsor class."""
+    return track_records.unreported_results(
+        curated(spark, folder, STUDIES),
+        staged(spark, folder, "clinical_results"),
+        staged(spark, folder, "results_reference"),
+    )
+
+
+def list_study_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed between successive listings of the same study, one row per changed column."""
+    return overviews.study_revisions(staged(spark, folder, STUDIES))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialspark.jobs.common import curated, modeled, staged
 from trialspark.operators import audits
+from trialspark.plans.refresh import write_curated
+from trialspark.sources.catalog import Warehouse
 from trialspark.tables import (
     CHILD_TABLES,
     CURATED_TABLES,
@@ -69,5 +71,6 @@ def audit_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def audit_curated_unique(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per registry number in each of the 13 curated tables?"""
-    return audits.audit_curated_unique({t: curated(spark, folder, t) for t in CURATED_TABLES})
+    """Write the 13 curated tables, then check that each has one row per registry number."""
+    tables = {t: modeled(spark, folder, t) for t in CURATED_TABLES}
+    return audits.audit_curated_unique(write_curated(Warehouse(spark), tables))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trialspark.jobs.common import modeled
+from trialspark.jobs.common import curated, modeled, staged
 from trialspark.operators.curation import curate_table
-from trialspark.plans import refresh, views
+from trialspark.plans import overviews, refresh, views
 from trialspark.sources.catalog import Warehouse, replace_many
 from trialspark.sources.staging import read_all_staged
 from trialspark.tables import KEY, modeled_schema
@@ -17,6 +17,21 @@ def refresh_registry(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_registry(Warehouse(spark), read_all_staged(spark, folder))
 
 
+def summarize_studies(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ``reporting.study_overview``: each study with counts of all its sites, arms, outcomes and results."""
+    children = {table: staged(spark, folder, table) for table in overviews.COUNTED_AS}
+    overview = overviews.summarize_studies(curated(spark, folder, "clinical_studies_main"), children)
+    return Warehouse(spark).replace(overview, "reporting", "study_overview")
+
+
+def build_publication_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ``reporting.publication_catalogue``: every cited publication once, with the studies citing it."""
+    catalogue = overviews.publication_catalogue(
+        staged(spark, folder, "study_references"), staged(spark, folder, "results_reference")
+    )
+    return Warehouse(spark).replace(catalogue, "reporting", "publication_catalogue")
+
+
 def _publish(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Write the curated tables a view reads, then create or replace the view."""
     warehouse = Warehouse(spark)

@@ -1,40 +1,61 @@
-"""Upsert new listings into a curated table, keeping one row per registry number.
-
-A key absent from the table is inserted; an existing key's row is replaced only
-when the incoming row comes first in survivor order (lower ``serialid``, then
-the other columns).  Because the winner of a key is the first row in a fixed
-total order, merging is associative and idempotent: merging batches one by one
-gives exactly the curation of all their rows together, in any order, and
-merging a batch twice changes nothing.
-
-Only the keys present in the batch are re-decided.  Rows of other keys pass
-through untouched; the table is written as a new version, so the merge can read
-the version it replaces.
+"""Keep a curated table current by merging batches of new listings into it.
+
+A merge writes only the batch's own rows.  The survivor of a registry number is
+the first row in a fixed total order, so it is the same whether rows are curated
+together or batch by batch, in any order, and merging a batch twice changes
+nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trialspark.operators.curation import curate_table
-from trialspark.tables import KEY
+from trialspark.sources.catalog import Warehouse
+from trialspark.tables import KEY, MODELED, modeled_schema
 
 
-def merge_curated(current: DataFrame | None, batch: DataFrame, name: str) -> DataFrame:
-    """The curated table after merging modeled ``batch`` rows into ``current``.
+class MergedTable:
+    """Curated table ``name`` together with the batches merged since it was written.
 
-    Null keys are one key, as in curation, so the merge matches them null-safely.
-    The curated batch holds each key once, so its keys need no further
-    deduplication.  A batch's keys are usually few; adaptive execution then
-    broadcasts them once measured, and rows of untouched keys stream through a
-    map-side anti join instead of being shuffled.
+    ``<name>`` holds the rows of the last refresh or compaction, ``<name>_updates``
+    the survivors of each later batch, and the view ``<name>_current`` the
+    survivors of both: the current table.
     """
-    incoming = curate_table(batch, name)
-    if current is None:
-        return incoming
-    keys = incoming.select(F.col(KEY).alias("__merge_key"))
-    matches = current[KEY].eqNullSafe(keys["__merge_key"])
-    untouched = current.join(keys, matches, "left_anti")
-    contested = current.join(keys, matches, "left_semi").unionByName(incoming)
-    return untouched.unionByName(curate_table(contested, name))
+
+    def __init__(self, warehouse: Warehouse, name: str, layer: str = "curated") -> None:
+        self.warehouse, self.name, self.layer = warehouse, name, layer
+        self.updates = f"{name}_updates"
+        for table in (name, self.updates):
+            if not warehouse.exists(layer, table):
+                warehouse.open_table(layer, table, modeled_schema(name))
+        spec = MODELED[name]
+        columns = ", ".join(spec.output_columns)
+        order = ", ".join(f"{column} NULLS LAST" for column in spec.survivor_order())
+        rows = " UNION ALL ".join(f"SELECT {columns} FROM {warehouse.qualified(layer, t)}" for t in (name, self.updates))
+        warehouse.create_view(
+            layer,
+            f"{name}_current",
+            f"SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY {order}) AS place FROM ({rows})) WHERE place = 1",
+        )
+
+    def read(self) -> DataFrame:
+        """The current rows, one per registry number."""
+        return self.warehouse.table(self.layer, f"{self.name}_current")
+
+    def merge(self, batch: DataFrame) -> None:
+        """Merge modeled rows: new registry numbers are added, and a row is replaced by one that comes before it."""
+        self.warehouse.append(curate_table(batch, self.name), self.layer, self.updates, schema=modeled_schema(self.name))
+
+    def compact(self) -> None:
+        """Write the current rows as the table itself, and start with no updates again.
+
+        Run it between merges, not beside one.  A failure between the two writes
+        leaves updates that are already in the table, which changes no row.
+        """
+        self.warehouse.replace(self.read(), self.layer, self.name, schema=modeled_schema(self.name), bucket_by=KEY)
+        self.drop_updates()
+
+    def drop_updates(self) -> None:
+        """Forget the merged batches, as after a refresh of the whole table."""
+        self.warehouse.replace(self.warehouse.table(self.layer, self.updates).limit(0), self.layer, self.updates)

@@ -15,10 +15,10 @@ from trialspark.tables import MODELED, ModeledSpec
 ISO_DATE = "yyyy-MM-dd"
 
 
-def strict_date(column: str) -> Column:
-    """Cast ISO ``yyyy-mm-dd`` text to a date; null stays null, bad text raises."""
+def strict_date(column: str, date_format: str = ISO_DATE) -> Column:
+    """Parse text as a date, by default ISO ``yyyy-mm-dd``; null stays null, bad text raises."""
     text = F.col(column)
-    parsed = F.try_to_date(text, ISO_DATE)
+    parsed = F.try_to_date(text, date_format)
     failure = F.raise_error(F.concat(F.lit(f"unparsable date in {column}: "), text))
     return F.when(text.isNull(), F.lit(None).cast("date")).otherwise(
         F.coalesce(parsed, failure.cast("date"))

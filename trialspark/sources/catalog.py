@@ -1,7 +1,7 @@
 """The table catalog: layered databases of Parquet tables under a shared root.
 
 Every replacing write goes to a fresh versioned folder, and the catalog entry is
-then pointed at it.  Readers of the old version keep working, a table can be
+then pointed at it in one step.  Readers of the old version keep working, a table can be
 rebuilt from a plan that reads it, and no folder is ever deleted: replacing a
 table never removes files that another run or user may still hold.  Appends add
 files to the table's current folder.
@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,30 +92,45 @@ class Warehouse:
     def exists(self, layer: str, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(layer, table))
 
+    def _details(self, layer: str, table: str) -> dict[str, str]:
+        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, table)}").collect()
+        return {row["col_name"]: row["data_type"] for row in rows}
+
     def location(self, layer: str, table: str) -> str:
         """Folder the catalog entry currently points at."""
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(layer, table)}").collect()
-        for row in rows:
-            if row["col_name"] == "Location":
-                return row["data_type"]
-        raise ValueError(f"no location for {layer}.{table}")
+        return self._details(layer, table)["Location"]
 
     def table(self, layer: str, table: str) -> DataFrame:
         return self.spark.table(self.qualified(layer, table))
 
     # -- writes --------------------------------------------------------------
-    def register(self, layer: str, table: str, location: str, schema: StructType) -> DataFrame:
-        """Point table ``layer.table`` at Parquet files already written at ``location``."""
-        self._register(layer, table, location, schema)
+    def open_table(self, layer: str, table: str, schema: StructType) -> DataFrame:
+        """A table that other writes append to, at a fixed folder; empty if nothing is there yet.
+
+        Files that an earlier application left in the folder are taken up, so
+        appended rows outlive a catalog that does not.
+        """
+        db = self.create_database(layer)
+        columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema)
+        location = os.path.join(self.root, db, table, "appended")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, table)} ({columns}) USING parquet LOCATION '{location}'")
         return self.table(layer, table)
 
-    def _register(self, layer: str, table: str, location: str, schema: StructType) -> None:
-        self.create_database(layer)
-        name = self.qualified(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(
-            f"{self.database(layer)}.{table}", path=location, source="parquet", schema=schema
-        )
+    def _take_over(self, layer: str, table: str, written: str) -> None:
+        """Give ``table`` the files of table ``written``, whose entry then goes.
+
+        Where both have the same columns and buckets, readers find either the old
+        or the new rows at any moment; only a change of layout needs a new entry.
+        """
+        if self.exists(layer, table):
+            old, new = self._details(layer, table), self._details(layer, written)
+            same_buckets = all(old.get(k) == new.get(k) for k in ("Num Buckets", "Bucket Columns"))
+            if same_buckets and self.table(layer, table).schema == self.table(layer, written).schema:
+                self.spark.sql(f"ALTER TABLE {self.qualified(layer, table)} SET LOCATION '{new['Location']}'")
+                self.spark.sql(f"DROP TABLE {self.qualified(layer, written)}")
+                return
+            self.spark.sql(f"DROP TABLE {self.qualified(layer, table)}")
+        self.spark.sql(f"ALTER TABLE {self.qualified(layer, written)} RENAME TO {self.qualified(layer, table)}")
 
     def replace(
         self,
@@ -135,23 +150,14 @@ class Warehouse:
         """
         if schema is not None:
             df = conform(df, schema)
-        location = os.path.join(self.root, self.database(layer), table, new_version())
-        if bucket_by is None:
-            df.write.format("parquet").mode("errorifexists").save(location)
-            self._register(layer, table, location, df.schema)
-        else:
-            # Write under a fresh name first, so a failed write leaves the old table in place.
-            self.create_database(layer)
-            staged_name = f"{table}__{os.path.basename(location).replace('-', '_')}"
-            (
-                df.write.format("parquet")
-                .bucketBy(self.key_buckets, bucket_by)
-                .sortBy(bucket_by)
-                .option("path", location)
-                .saveAsTable(f"{self.database(layer)}.{staged_name}")
-            )
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(layer, table)}")
-            self.spark.sql(f"ALTER TABLE {self.qualified(layer, staged_name)} RENAME TO {self.qualified(layer, table)}")
+        # Write under a fresh name first, so a failed write leaves the old table in place.
+        db, version = self.create_database(layer), new_version()
+        written = f"{table}__{version.replace('-', '_')}"
+        writer = df.write.format("parquet").option("path", os.path.join(self.root, db, table, version))
+        if bucket_by is not None:
+            writer = writer.bucketBy(self.key_buckets, bucket_by).sortBy(bucket_by)
+        writer.saveAsTable(f"{db}.{written}")
+        self._take_over(layer, table, written)
         return self.table(layer, table)
 
     def create(self, df: DataFrame, layer: str, table: str) -> DataFrame:
@@ -169,6 +175,7 @@ class Warehouse:
         current = self.table(layer, table)
         df = conform(df, current.schema)
         df.write.insertInto(self.qualified(layer, table))  # keeps the table's buckets, unlike a write to its folder
+        self.spark.catalog.refreshTable(self.qualified(layer, table))  # a stream's rows come from a session of its own
         return self.table(layer, table)
 
     def dump_records(self, df: DataFrame, layer: str, table: str, stage: str) -> str:
@@ -186,28 +193,6 @@ class Warehouse:
         return self.spark.table(name)
 
 
-def register_tables(warehouse: Warehouse, layer: str, tables: dict[str, DataFrame]) -> None:
-    """Write several DataFrames into one layer, replacing each table."""
-    for name, df in tables.items():
-        warehouse.replace(df, layer, name)
-
-
-def table_names(warehouse: Warehouse, layer: str) -> Sequence[str]:
-    db = warehouse.database(layer)
-    return [t.name for t in warehouse.spark.catalog.listTables(db)]
-
-
-def merge_into(warehouse: Warehouse, layer: str, table: str, batch: DataFrame, name: str) -> DataFrame:
-    """Merge modeled ``batch`` rows into curated table ``table`` (one row per key)
-    and register the result as the table's new version."""
-    from trialspark.operators.merge import merge_curated
-    from trialspark.tables import KEY, modeled_schema
-
-    current = warehouse.table(layer, table) if warehouse.exists(layer, table) else None
-    merged = merge_curated(current, batch, name)
-    return warehouse.replace(merged, layer, table, schema=modeled_schema(name), bucket_by=KEY)
-
-
 def replace_many(
     warehouse: Warehouse,
     layer: str,

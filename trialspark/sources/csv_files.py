@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -43,20 +43,26 @@ def read_csv_extract(
 ) -> DataFrame:
     """Read one CSV extract (a file or a folder of files) with a declared schema.
 
-    Columns are found by their header, in any order; ``renames`` maps a header
-    to the column it stands for.  Columns that are not declared are left out, a
+    Columns are found by their header, in any order and case; ``renames`` maps a
+    header to the column it stands for.  Columns that are not declared are left out, a
     missing one fails the read, and so do malformed records and files of one
-    folder whose headers differ.  An empty unquoted field reads as null.
+    folder whose headers differ.  Empty text reads as null.
     """
     header = spark.read.options(**CSV_READ_OPTIONS).csv(path).columns
-    column = {name: (renames or {}).get(name, name) for name in header}
+    stands_for = {name.lower(): column.lower() for name, column in (renames or {}).items()}
+    column = {name: stands_for.get(name.lower(), name.lower()) for name in header}
     given = {column[name]: name for name in header}
-    if missing := [name for name in schema.names if name not in given]:
+    if missing := [name for name in schema.names if name.lower() not in given]:
         raise ValueError(f"{path} has no column {', '.join(missing)}")
-    types = {field.name: field.dataType for field in schema}
+    types = {field.name.lower(): field.dataType for field in schema}
     found = StructType([StructField(name, types.get(column[name], StringType())) for name in header])
     rows = spark.read.schema(found).options(**CSV_READ_OPTIONS).csv(path)
-    return rows.select([F.col(f"`{given[name]}`").alias(name) for name in schema.names])
+
+    def value(name: str) -> Column:
+        field = F.col(f"`{given[name.lower()]}`")
+        return F.nullif(field, F.lit("")) if schema[name].dataType == StringType() else field
+
+    return rows.select([value(name).alias(name) for name in schema.names])
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:

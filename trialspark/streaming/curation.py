@@ -1,116 +1,40 @@
 """Keep a curated table current while listings arrive as a stream of files.
 
-Each micro-batch is modeled and merged into the curated table (one row per
-registry number; the lower ``serialid`` wins).  The table lives under one
-folder as numbered versions: a batch writes a fresh version folder and then
-appends ``(version, path)`` to a small version log.  The newest logged version
-is the table.  Merging is idempotent, so a batch that Spark replays after a
-failure is merged again and leaves the same rows, and a stream that starts over
-with a new checkpoint loses none.
+Each micro-batch is modeled and merged into the curated table, which writes only
+the batch's rows.  Merging is idempotent, so a batch that Spark replays after a
+failure leaves the same rows, and a stream that starts over with a new checkpoint
+loses none.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trialspark.operators.merge import merge_curated
+from trialspark.operators.merge import MergedTable
 from trialspark.operators.modeling import model_table
-from trialspark.sources.catalog import Warehouse, conform
+from trialspark.sources.catalog import Warehouse
 from trialspark.streaming.ingest import extract_stream
-from trialspark.tables import MODELED, modeled_schema
-
-LOG_SCHEMA = "version bigint, path string"
-
-
-class VersionedCuratedTable:
-    """A curated table kept as logged versions under ``root``.
-
-    With a ``warehouse``, the catalog table ``curated.<name>`` is pointed at
-    each new version, so readers can query the current table by name.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        name: str = "clinical_studies_main",
-        warehouse: Warehouse | None = None,
-    ) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.name = name
-        self.warehouse = warehouse
-        self.log_path = os.path.join(self.root, "_versions")
-        self._known: tuple[int, str] | None = None
-
-    def latest(self) -> tuple[int, str] | None:
-        """``(version, path)`` of the newest complete version, if any.
-
-        The log is read once per process (after a restart it holds every
-        version written before); later versions written here are remembered.
-        """
-        if self._known is not None:
-            return self._known
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
-            rows = log.orderBy(F.desc("version")).limit(1).collect()
-        except AnalysisException:
-            return None
-        self._known = (rows[0]["version"], rows[0]["path"]) if rows else None
-        return self._known
-
-    def read(self) -> DataFrame:
-        """Current rows; an empty table before the first batch."""
-        latest = self.latest()
-        if latest is None:
-            return self.spark.createDataFrame([], modeled_schema(self.name))
-        return self.spark.read.schema(modeled_schema(self.name)).parquet(latest[1])
-
-    def merge_batch(self, staged_batch: DataFrame) -> None:
-        """Merge one micro-batch of staged rows, whether or not it was merged before."""
-        latest = self.latest()
-        version = latest[0] + 1 if latest is not None else 0
-        current = None
-        if latest is not None:
-            current = self.spark.read.schema(modeled_schema(self.name)).parquet(latest[1])
-        batch = model_table(staged_batch, self.name)
-        merged = conform(merge_curated(current, batch, self.name), modeled_schema(self.name))
-        path = os.path.join(self.root, f"version-{version:012d}-{uuid.uuid4().hex[:12]}")
-        merged.write.parquet(path)
-        entry = self.spark.createDataFrame([(version, path)], LOG_SCHEMA)
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._known = (version, path)
-        if self.warehouse is not None:
-            self.warehouse.register("curated", self.name, path, modeled_schema(self.name))
+from trialspark.tables import MODELED
 
 
 def start_curation_stream(
-    spark: SparkSession,
+    warehouse: Warehouse,
     source_dir: str,
-    table_root: str,
     checkpoint_dir: str,
     name: str = "clinical_studies_main",
     file_format: str = "parquet",
     files_per_batch: int | None = None,
-    warehouse: Warehouse | None = None,
 ) -> StreamingQuery:
-    """Merge every new file of staged listings into the curated table at ``table_root``
-    (and, with ``warehouse``, keep ``curated.<name>`` pointing at its newest version)."""
-    source = MODELED[name].source
-    table = VersionedCuratedTable(spark, table_root, name, warehouse)
-    stream = extract_stream(spark, source_dir, source, file_format, files_per_batch)
+    """Merge every new file of staged listings into curated table ``name``; ``<name>_current`` shows its rows."""
+    table = MergedTable(warehouse, name)
+    stream = extract_stream(warehouse.spark, source_dir, MODELED[name].source, file_format, files_per_batch)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.merge_batch(batch)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(model_table(batch, name))
 
     return (
-        stream.writeStream.foreachBatch(upsert)
+        stream.writeStream.foreachBatch(merge)
         .option("checkpointLocation", checkpoint_dir)
         .queryName(f"curate_{name}")
         .start()

@@ -86,9 +86,14 @@ STAGED_DDL = {
         "start_month bigint, phase string, enrollment bigint, status string, "
         "condition string"
     ),
+    "study_references": "nct_number string, citation string, pmid bigint, serialid bigint, source_serialid bigint",
+    "results_reference": "nct_number string, citation string, pmid bigint, serialid bigint, source_serialid bigint",
+    "removed_trial_location_countries": "nct_number string, country string, serialid bigint, source_serialid bigint",
 }
 
-STAGED_TABLES = tuple(STAGED_DDL)
+# Extracts that are staged and queried as they are, without a modeled or curated table.
+SUPPLEMENTS = ("study_references", "results_reference", "removed_trial_location_countries")
+STAGED_TABLES = tuple(t for t in STAGED_DDL if t not in SUPPLEMENTS)
 
 # The ten registry child tables (everything keyed by a study except the cohort).
 CHILD_TABLES = (
