@@ -118,7 +118,7 @@ def _lattice(pieces: Pieces, chars: np.ndarray, left: np.ndarray) -> tuple[np.nd
     score[alone, 0] = pieces.unseen
     ids[alone, 0] = np.where(chars[alone] < 128, pieces.byte + chars[alone].astype(np.int64), -1)
     total = np.zeros(n + longest, np.float32)
-    order = np.argsort(left, kind="stable")
+    order = np.argsort(left.astype(np.min_scalar_type(left.max())), kind="stable")
     for group in np.split(order, np.flatnonzero(np.diff(left[order])) + 1):
         reach = min(int(left[group[0]]), longest)
         beyond = total[group[:, None] + np.arange(1, reach + 1)]
@@ -130,8 +130,7 @@ def _lattice(pieces: Pieces, chars: np.ndarray, left: np.ndarray) -> tuple[np.nd
         sums = ways.sum(axis=1)
         total[group] = best + np.log(sums)
         score[group, :reach] = ways / sums[:, None]
-    score[np.isneginf(score)] = 0
-    return score, ids
+    return np.maximum(score, 0, out=score), ids
 
 
 def _count_true(rows: np.ndarray) -> np.ndarray:
@@ -170,6 +169,10 @@ def sample_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k:
     within = np.arange(base[-1]) - np.repeat(base[:-1], known_size)
     chance, ids = _lattice(pieces, chars[np.repeat(start[sample], known_size) + within], np.repeat(known_size, known_size) - within)
     summed = np.cumsum(chance, axis=1)
+    # Chance of all lengths but one, added up from both sides: a small rest is as exact as a large one.
+    rest = np.zeros_like(chance)
+    rest[:, :-1] = np.cumsum(chance[:, :0:-1], axis=1)[:, ::-1]
+    rest[:, 1:] += summed[:, :-1]
     row = np.repeat(base[word], size) + inside
     end = np.repeat(start + size, size)
     place, seed = np.arange(n) - first[owner], seeds[owner]
@@ -182,8 +185,10 @@ def sample_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k:
         if not on.any():
             break
         turned = np.where(on, top["at"], bounds[1:])
-        length = np.where(np.arange(n) < turned[owner], drawn[top["of"][owner], np.arange(n)] if turn else 0, 0).astype(np.uint8)
-        length[~on[owner]] = 0
+        length = np.zeros(n, np.uint8)
+        if turn:
+            same = np.flatnonzero((np.arange(n) < turned[owner]) & on[owner])
+            length[same] = drawn[top["of"][owner[same]], same]
         # The piece where a draw turns off avoids the lengths taken there before; all later ones are free.
         gone = (top["without"][on][:, None] >> np.arange(pieces.longest)) & 1 == 1
         left = np.where(gone, 0, chance[row[turned[on]]])
@@ -207,23 +212,23 @@ def sample_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k:
 
         cut = np.flatnonzero(length)
         taken, by = length[cut].astype(np.int64) - 1, owner[cut]
-        likely = chance[row[cut], taken]
+        cell = row[cut] * pieces.longest + taken
+        likely = chance.take(cell)
         path = np.cumsum(np.log(likely, dtype=np.float64))
         count = np.bincount(by, minlength=len(texts))
         last = np.cumsum(count)
         ahead = np.concatenate(([0.0], path))
         log_prob = ahead[last] - ahead[last - count]
-        found, each = _with_bytes(pieces, chars[cut], ids[row[cut], taken])
+        found, each = _with_bytes(pieces, chars[cut], ids.take(cell))
         yield docs[on], log_prob[on], found, np.bincount(by, each, len(texts)).astype(np.int64)[on]
 
         fresh = cut >= turned[by]
-        cut, taken, by = cut[fresh], taken[fresh], by[fresh]
+        cut, taken, by, cell = cut[fresh], taken[fresh], by[fresh], cell[fresh]
         before = (ahead[:-1] - ahead[last - count][owner[np.flatnonzero(length)]])[fresh]
         without = (1 << taken) | np.where(cut == turned[by], top["without"][by], 0)
-        at = row[cut]
-        other = (summed[at, taken] - chance[at, taken] + summed[at, -1] - summed[at, taken]).astype(np.float64)
-        close = np.flatnonzero((cut == turned[by]) | (other < 1e-3))
-        other[close] = np.where((without[close, None] >> np.arange(pieces.longest)) & 1 == 1, 0, chance[at[close]]).sum(axis=1, dtype=np.float64)
+        other = rest.take(cell).astype(np.float64)
+        again = np.flatnonzero(cut == turned[by])
+        other[again] = np.where((without[again, None] >> np.arange(pieces.longest)) & 1 == 1, 0, chance[row[cut[again]]]).sum(axis=1, dtype=np.float64)
         with np.errstate(divide="ignore", over="ignore"):
             mass = before + np.log(other)
             exponential = -np.log(_uniform(seed[cut], place[cut], 2 * turn + 2))
