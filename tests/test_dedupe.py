@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from trialspark.operators.curation import curate_by_natural_key, curate_table
-from trialspark.operators.dedupe import dedupe_by_key, dedupe_sample, group_by_key, key_by
+from trialspark.operators.dedupe import dedupe_by_key, dedupe_sample
 
 SITES = "nct_number string, facility_name string, facility_city string, facility_state string, facility_zip string, facility_country string, serialid bigint"
 
@@ -59,18 +59,6 @@ def test_tables_without_serialid_order_by_all_columns(spark):
     assert [tuple(r) for r in curate_table(df, "cohort_trials").collect()] == [rows[1]]
 
 
-def test_key_by_and_group_by_key(spark):
-    df = spark.createDataFrame([("NCT1", 1), ("NCT1", 2), (None, 3)], "nct_number string, serialid bigint")
-    pairs = key_by(df, "nct_number").collect()
-    assert [r["key"] for r in pairs] == ["NCT1", "NCT1", None]
-    grouped = group_by_key(df, "nct_number", partitions=3)
-    per_partition = grouped.rdd.glom().map(lambda rows: [r["nct_number"] for r in rows]).collect()
-    holders = {key: [i for i, part in enumerate(per_partition) if key in part] for key in ("NCT1", None)}
-    assert all(len(found) == 1 for found in holders.values())
-    for part in per_partition:
-        assert part == sorted(part, key=lambda k: (k is not None, k or ""))
-
-
 def test_dedupe_sample_limits_before_deduplicating(spark):
     rows = [("NCT2", "x", None, None, None, None, 1)] + [("NCT1", f"s{i}", None, None, None, None, i + 10) for i in range(5)]
     df = spark.createDataFrame(rows, SITES)

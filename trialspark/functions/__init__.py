@@ -1,13 +1,10 @@
 """Column and DataFrame helpers shared by reports: NOT IN, shares, top-k, crosstabs."""
 
-from trialspark.functions.aggregates import count_rows, crosstab_counts, percent_of, top_k_values
-from trialspark.functions.predicates import equals_text, not_in
+from trialspark.functions.aggregates import crosstab_counts, percent_of
+from trialspark.functions.predicates import not_in
 
 __all__ = [
-    "count_rows",
     "crosstab_counts",
-    "equals_text",
     "not_in",
     "percent_of",
-    "top_k_values",
 ]

@@ -1,4 +1,4 @@
-"""Aggregation helpers: shares of a total, most frequent values, crosstabs."""
+"""Aggregation helpers: shares of a total and crosstabs."""
 
 from __future__ import annotations
 
@@ -8,27 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def count_rows(df: DataFrame) -> Column:
-    """``count(*)`` of ``df`` as a scalar subquery, evaluated once by Spark."""
-    return df.select(F.count(F.lit(1))).scalar()
-
-
 def percent_of(count: Column | str, total: Column) -> Column:
     """``count / total * 100`` as a double; null when the total is 0."""
     count = F.col(count) if isinstance(count, str) else count
     return (F.try_divide(count.cast("double"), total.cast("double")) * F.lit(100.0)).cast("double")
 
 
-def top_k_values(df: DataFrame, column: str, k: int, count_name: str = "count") -> DataFrame:
-    """The ``k`` most frequent values of ``column`` with their row counts.
-
-    Ties go to the smaller value, null first, so the same rows win every time.
-    A null value can take a slot like any other.
-    """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-    return counts.orderBy(F.desc(count_name), F.col(column).asc_nulls_first()).limit(k)
-
-
 def crosstab_counts(df: DataFrame, group: str, column: str, cells: Mapping[str, str]) -> DataFrame:
     """One row per ``group`` value with a count per cell; an empty cell is 0.
 

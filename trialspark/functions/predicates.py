@@ -16,11 +16,6 @@ from pyspark.sql import functions as F
 _VALUE = "__not_in_value"
 
 
-def equals_text(column: str, value: str) -> Column:
-    """Exact text match; a null never matches."""
-    return F.col(column) == F.lit(value)
-
-
 def not_in(df: DataFrame, column: str, values: DataFrame, values_column: str | None = None) -> DataFrame:
     """Rows of ``df`` where ``column NOT IN (values)`` holds, with SQL semantics."""
     values_column = values_column or values.columns[0]

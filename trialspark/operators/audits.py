@@ -26,15 +26,6 @@ def _labels(spark: SparkSession, names: Sequence[tuple[str, ...]], columns: Sequ
     return spark.createDataFrame([tuple(n) for n in names], ", ".join(f"{c} string" for c in columns))
 
 
-def key_cardinality(df: DataFrame, key: str = KEY) -> DataFrame:
-    """One row: all rows, rows with a key, and distinct non-null keys."""
-    return df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count(key).alias("non_null_keys"),
-        F.count_distinct(key).alias("distinct_keys"),
-    )
-
-
 def audit_key_cardinality(tables: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
     """Row count against key counts for ``(layer, table_name, df, key)`` entries.
 
@@ -83,13 +74,6 @@ def audit_candidate_keys(df: DataFrame, candidates: Sequence[str] = (KEY, "rank"
     return _union(rows)
 
 
-def key_occurrences(df: DataFrame, key: str) -> DataFrame:
-    """``(key_value, occurrences)`` per key value as text; nulls form one value."""
-    return df.groupBy(F.col(key).cast("string").alias("key_value")).agg(
-        F.count(F.lit(1)).alias("occurrences")
-    )
-
-
 def _labelled_occurrences(tables: Sequence[tuple[str, str, DataFrame, str]]) -> DataFrame:
     """``(table_name, key_column, key_value, occurrences)`` over all tables in one
     aggregation; the counts combine map-side, so a hot key costs one row per task."""

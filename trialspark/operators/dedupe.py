@@ -18,24 +18,6 @@ from pyspark.sql import functions as F
 _RANK = "__survivor_rank"
 
 
-def key_by(df: DataFrame, key: str) -> DataFrame:
-    """Pair each record with its key: ``(key, record)`` with the record as a struct."""
-    return df.select(F.col(key).alias("key"), F.struct(*[F.col(c) for c in df.columns]).alias("record"))
-
-
-def group_by_key(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """Bring each key's records together: hash-partition by key and sort within
-    partitions, so all records of a key are contiguous in one partition.
-
-    This is the grouping step itself, with records streamed rather than
-    gathered into a list, so no group is ever held in memory.  A null key
-    forms one group.  Deduplication does not need it: the window in
-    :func:`dedupe_by_key` limits each key before its shuffle.
-    """
-    shuffled = df.repartition(partitions, key) if partitions else df.repartition(key)
-    return shuffled.sortWithinPartitions(F.col(key).asc_nulls_first())
-
-
 def survivor_sort(order_by: Sequence[str | Column]) -> list[Column]:
     """Ascending sort columns with nulls last; text compares by code point."""
     cols = []

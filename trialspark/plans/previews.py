@@ -5,9 +5,9 @@ the returned columns (nulls first), and keeps the first few rows; Spark plans it
 as a top-k, where every task keeps its own best rows and only those meet in the
 final merge, so the limit never forces a full sort of the table.  A listing
 joins a modeled child to its study (or another child), sorts by the child's
-``serialid`` and keeps twelve rows.  It first cuts the driving rows to those
-that can still reach the first twelve and joins only them, so whole tables are
-never joined and a study's rows are never all paired with each other.
+``serialid`` and keeps twelve rows.  Where both sides hold many rows per study,
+only the driving rows that can still reach the first twelve are joined, so a
+study's rows are never all paired with each other.
 """
 
 from __future__ import annotations
@@ -191,20 +191,10 @@ def _listing(joined: DataFrame, condition: Column, serial: Column, columns: Sequ
     return ordered.limit(LISTING_ROWS).select(*columns)
 
 
-def _study_keys(studies: DataFrame) -> DataFrame:
-    return studies.select(KEY).where(F.col(KEY).isNotNull()).distinct()
-
-
 def _child_with_study(child: DataFrame, studies: DataFrame, condition: Column, child_columns: Sequence[str]) -> DataFrame:
-    """Matching child rows that have a study, cut to the listing's leading rows,
-    joined to their study's sponsor columns."""
-    matched = (
-        child.where(condition)
-        .select(KEY, F.col("serialid").alias("child_serialid"), *child_columns)
-        .join(_study_keys(studies), KEY, "left_semi")
-    )
-    leading = leading_rows(matched, "child_serialid", LISTING_ROWS)
-    return leading.join(rows_of_keys(studies.select(KEY, *SPONSOR_COLUMNS), leading), KEY)
+    """Matching child rows with their study's sponsor columns."""
+    matched = child.where(condition).select(KEY, F.col("serialid").alias("child_serialid"), *child_columns)
+    return matched.join(studies.select(KEY, *SPONSOR_COLUMNS), KEY)
 
 
 def list_experimental_arm_sponsors(studies: DataFrame, arm_groups: DataFrame) -> DataFrame:
@@ -252,12 +242,7 @@ def list_sponsor_eligibility(eligibility: DataFrame, parties: DataFrame) -> Data
     first twelve by the party's serialid."""
     party_cols = ["name_title", "organization", "investigator_affiliation", "investigator_full_name"]
     condition = _eq("type", "Sponsor")
-    sponsors = (
-        parties.where(condition)
-        .select(KEY, F.col("serialid").alias("party_serialid"), "type", *party_cols)
-        .join(_study_keys(eligibility), KEY, "left_semi")
-    )
-    leading = leading_rows(sponsors, "party_serialid", LISTING_ROWS)
-    joined = rows_of_keys(eligibility.select(KEY, *ELIGIBILITY_COLUMNS), leading).join(leading, KEY)
+    sponsors = parties.where(condition).select(KEY, F.col("serialid").alias("party_serialid"), "type", *party_cols)
+    joined = eligibility.select(KEY, *ELIGIBILITY_COLUMNS).join(sponsors, KEY)
     cols = [KEY, *ELIGIBILITY_COLUMNS, *party_cols]
     return _listing(joined, condition, F.col("party_serialid"), cols)

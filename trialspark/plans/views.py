@@ -132,7 +132,3 @@ def view_sql(name: str, warehouse: Warehouse) -> str:
 def publish_view(warehouse: Warehouse, name: str) -> DataFrame:
     """Create or replace view ``name`` in the reporting database; returns its rows."""
     return warehouse.create_view("reporting", name, view_sql(name, warehouse))
-
-
-def publish_all(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {name: publish_view(warehouse, name) for name in VIEWS}
