@@ -71,46 +71,52 @@ FROM cohort_branch
 """
 
 STATUS = """
-WITH registry AS (
-    SELECT overall_status, count(*) AS count
-    FROM {curated}.clinical_studies_main
-    GROUP BY overall_status
-    HAVING count(*) * 100 > (SELECT count(*) FROM {curated}.clinical_studies_main) * 2
-),
-joined AS (
-    SELECT s.overall_status
+WITH counts AS (
+    SELECT s.overall_status, count(*) AS registry, count(k.nct_number) AS cohort
     FROM {curated}.clinical_studies_main s
-    JOIN {curated}.cohort_trials k ON s.nct_number = k.nct_number
+    LEFT JOIN {curated}.cohort_trials k ON s.nct_number = k.nct_number
+    GROUP BY s.overall_status
+),
+shared AS (
+    SELECT *, (SELECT struct(sum(registry) AS registry, sum(cohort) AS cohort) FROM counts) AS total
+    FROM counts
 )
-SELECT 'clinical studies main' AS dataset, overall_status, count,
-       CAST(count AS DOUBLE) / (SELECT count(*) FROM {curated}.clinical_studies_main) * 100 AS percent
-FROM registry
-UNION ALL
-SELECT 'cohort', j.overall_status, count(*),
-       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM joined) * 100
-FROM joined j
-LEFT SEMI JOIN (SELECT overall_status FROM registry WHERE overall_status IS NOT NULL) r
-    ON j.overall_status = r.overall_status
-GROUP BY j.overall_status
+SELECT b.dataset, overall_status, b.count, CAST(b.count AS DOUBLE) / b.total * 100 AS percent
+FROM shared
+LATERAL VIEW inline(array(
+    struct('clinical studies main' AS dataset, registry AS count, total.registry AS total),
+    struct('cohort' AS dataset, cohort AS count, total.cohort AS total)
+)) b AS dataset, count, total
+WHERE registry * 100 > shared.total.registry * 2
+  AND b.count > 0
+  AND (overall_status IS NOT NULL OR b.dataset = 'clinical studies main')
 """
 
 CONDITIONS = """
-WITH top AS (
-    SELECT condition, count(*) AS count
-    FROM {curated}.cohort_trials
+WITH counts AS (
+    SELECT condition, sum(registry) AS registry, sum(cohort) AS cohort
+    FROM (
+        SELECT condition, 1 AS registry, 0 AS cohort FROM {curated}.clinical_studies_main
+        UNION ALL
+        SELECT condition, 0, 1 FROM {curated}.cohort_trials
+    )
     GROUP BY condition
-    ORDER BY count DESC, condition ASC NULLS FIRST
+),
+top AS (
+    SELECT *, (SELECT struct(sum(registry) AS registry, sum(cohort) AS cohort) FROM counts) AS total
+    FROM counts
+    WHERE cohort > 0
+    ORDER BY cohort DESC, condition ASC NULLS FIRST
     LIMIT 10
 )
-SELECT 'clinical studies main' AS dataset, s.condition, count(*) AS count,
-       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM {curated}.clinical_studies_main) * 100 AS percent
-FROM {curated}.clinical_studies_main s
-LEFT SEMI JOIN (SELECT condition FROM top WHERE condition IS NOT NULL) t ON s.condition = t.condition
-GROUP BY s.condition
-UNION ALL
-SELECT 'cohort', condition, count,
-       CAST(count AS DOUBLE) / (SELECT count(*) FROM {curated}.cohort_trials) * 100
+SELECT b.dataset, condition, b.count, CAST(b.count AS DOUBLE) / b.total * 100 AS percent
 FROM top
+LATERAL VIEW inline(array(
+    struct('clinical studies main' AS dataset, registry AS count, total.registry AS total),
+    struct('cohort' AS dataset, cohort AS count, total.cohort AS total)
+)) b AS dataset, count, total
+WHERE b.count > 0
+  AND (condition IS NOT NULL OR b.dataset = 'cohort')
 """
 
 # View name -> (SQL template, curated tables it reads).
