@@ -120,3 +120,19 @@ def test_a_text_of_one_repeated_word_and_an_empty_table_are_fine(spark):
     spans = repeated_spans(rows).agg(F.countDistinct("doc_id")).collect()[0][0]
     assert spans == 2
     assert repeated_spans(rows.limit(0)).count() == 0
+
+
+def test_new_words_after_a_known_passage_stay_once(spark):
+    rng = random.Random(8)
+    passage, more = rng.choices(VOCABULARY, k=60), rng.choices(VOCABULARY, k=60)
+    own = [rng.choices(VOCABULARY, k=20) for _ in range(3)]
+    texts = [own[0] + passage, own[1] + passage + more, own[2] + passage + more]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    left = {r["doc_id"]: r["text"].split() for r in drop_repeated_passages(rows).collect()}
+    assert left == {0: texts[0], 1: own[1] + more, 2: own[2]}
+
+
+def test_a_text_that_repeats_itself_keeps_its_first_passage(spark):
+    rows = spark.createDataFrame([(1, "na " * 5000), (2, "na " * 300 + "end")], "doc_id long, text string")
+    left = {r["doc_id"]: r["text"].split() for r in drop_repeated_passages(rows).collect()}
+    assert left == {1: ["na"] * 50, 2: ["end"]}

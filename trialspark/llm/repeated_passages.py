@@ -1,15 +1,14 @@
-"""Passages that repeat across a corpus, found with a sparse suffix array.
-
-Only suffixes that start at content-selected positions are kept: in every run
-of ``window`` word k-grams, the one with the smallest hash.  Equal passages
-select equal positions, so each repeated passage of the minimum length holds a
-kept suffix in all its copies.  A suffix carries the words after and before
-it, as far as a match could need them.  Spark sorts all suffixes by content
-over the whole cluster, near neighbours are compared, and a match is extended
-word by word to the right and left.
-
-Rows are told apart by content, key and position, so range partitions can cut
-through the copies of a passage, however common it is.
+"""Passages that repeat across a corpus, found by comparing all windows of the minimum length.
+
+Every window of ``least`` words is hashed.  The word 8-gram with the smallest
+hash in a window is its anchor, so equal windows have equal anchors, and
+neighbouring windows mostly share theirs: a text becomes one row for each anchor
+with the hashes of its windows.  Spark sorts these rows by anchor over the whole
+cluster, and equal windows are then found inside a batch of rows.
+
+Anchors at the edge of a batch may go on in the next one, however common they
+are.  Of their windows, the first of each kind in every batch are compared once
+more over all batches.
 """
 
 from __future__ import annotations
@@ -20,88 +19,81 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialspark.functions.joins import join_hot_keys
 from trialspark.llm.text_features import code_points, text_batches, word_hashes
 from trialspark.session import ensure_checkpoint_dir
 
 GRAM = 8
-NEIGHBOURS = 4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+_INVERSE = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
 
 
-def _selected(grams: np.ndarray, inside: np.ndarray, window: int) -> np.ndarray:
-    """Positions whose gram is the smallest of some window; runs of equal grams give one in each window."""
-    grams = np.where(inside, grams, ~np.uint64(0))
-    if len(grams) < window:
-        grams = np.concatenate((grams, np.full(window - len(grams), ~np.uint64(0))))
-    lowest = sliding_window_view(grams, window).argmin(axis=1)
-    at = np.unique(lowest + np.arange(len(lowest)))
-    at = at[inside[np.minimum(at, len(inside) - 1)] & (at < len(inside))]
-    same = np.concatenate(([False], (grams[at[1:]] == grams[at[:-1]]) & (np.diff(at) == 1)))
-    run_start = np.maximum.accumulate(np.where(same, 0, np.arange(len(at))))
-    last = np.concatenate((~same[1:], [True]))[: len(at)]
-    return at[last | ((at - at[run_start]) % window == 0)] if len(at) else at
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(31))) * _MULTIPLIER
+    return values ^ (values >> np.uint64(29))
 
 
-def _suffixes(texts: list[str], reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, word position and packed content of each kept suffix.
+def _window_hashes(words: np.ndarray, least: int) -> np.ndarray:
+    """A 64-bit hash of each run of ``least`` words, from sums of the words times powers of a fixed number."""
+    powers = np.cumprod(np.full(len(words), _MULTIPLIER))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_mixed(words * _ODD) * powers)))
+    back = np.cumprod(np.full(len(words) - least + 1, _INVERSE))
+    return _mixed((sums[least:] - sums[:-least]) * back)
 
-    Content is the gram's hash, then 16-bit codes of the ``reach`` words after
-    it and of the ``reach`` words before it, nearest first; 0 is no word.
-    """
+
+def _anchored_windows(texts: list[str], least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, anchor, and first word of each run of windows with one anchor; where the runs start, and all hashes."""
     points, bounds = code_points(texts)
     starts, words = word_hashes(points, points <= 32)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))[starts]
-    n = max(0, len(words) - GRAM + 1)
-    inside = owner[:n] == owner[GRAM - 1 :]
+    if len(words) < least:
+        return *(np.zeros(0, np.int64),) * 3, np.zeros(1, np.int64), np.zeros(0, np.uint64)
+    words = words.astype(np.uint64)
+    n = len(words) - GRAM + 1
     grams = np.zeros(n, np.uint64)
     for i in range(GRAM):
         grams = (grams ^ (words[i : i + n] * _ODD)) * _MULTIPLIER
         grams ^= grams >> np.uint64(31)
-    at = _selected(grams, inside, reach + 1) if inside.any() else np.zeros(0, np.int64)
-    codes = np.concatenate((words >> np.uint32(16), [0])).astype(np.uint16) | np.uint16(1)
-    steps = np.concatenate((np.arange(GRAM, GRAM + reach), -np.arange(1, reach + 1)))
-    near = at[:, None] + steps
-    there = (near >= 0) & (near < len(words))
-    near = np.where(there, near, 0)
-    around = np.where(there & (owner[near] == owner[at][:, None]), codes[near], np.uint16(0)) if len(at) else near.astype(np.uint16)
-    packed = np.concatenate((grams[at].astype(">u8").view(np.uint8).reshape(-1, 8), around.view(np.uint8).reshape(len(at), -1)), axis=1)
+    at = np.flatnonzero(owner[: len(words) - least + 1] == owner[least - 1 :])
+    anchor = at + sliding_window_view(grams, least - GRAM + 1).argmin(axis=1)[at]
+    runs = np.flatnonzero(np.diff(anchor, prepend=-1))
+    begin = at[runs]
     first = np.searchsorted(owner, np.arange(len(texts)))
-    return owner[at], at - first[owner[at]], packed
-
-
-def _binary(rows: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]
-    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
-
-
-def _common(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many leading codes two rows share."""
-    differs = np.concatenate(((left != right) | (left == 0), np.ones((len(left), 1), bool)), axis=1)
-    return differs.argmax(axis=1)
-
-
-def _matches(content: np.ndarray, position: np.ndarray, reach: int, least: int, apart: int) -> tuple[np.ndarray, ...]:
-    """Rows ``apart`` from each other that share ``least`` words: row numbers, span, and a hash of what is shared."""
-    codes = content[:, 8:].copy().view(np.uint16)
-    after, before = codes[:, :reach], codes[:, reach:]
-    grams = content[:, :8].copy().view(np.uint64).ravel()
-    rows = np.flatnonzero(grams[apart:] == grams[:-apart])
-    right, left = _common(after[rows], after[rows + apart]), _common(before[rows], before[rows + apart])
-    enough = right + left + GRAM >= least
-    rows, right, left = rows[enough], right[enough], left[enough]
-    weights = (np.arange(1, 2 * reach + 1, dtype=np.uint64) * _ODD) ^ _MULTIPLIER
-    counted = np.concatenate((np.arange(reach) < (least - GRAM - left)[:, None], np.arange(reach) < left[:, None]), axis=1)
-    shared = (codes[rows] * weights * counted).sum(axis=1, dtype=np.uint64)
-    shared = (shared ^ grams[rows]) * _MULTIPLIER
-    both = np.concatenate((rows, rows + apart))
-    start, end = np.tile(-left, 2) + position[both], np.tile(right + GRAM, 2) + position[both]
-    return both, start, end, np.tile(shared, 2).view(np.int64)
+    return owner[begin], grams[anchor[runs]].view(np.int64), begin - first[owner[begin]], np.append(runs, len(at)), _window_hashes(words, least)[at]
+
+
+def _compared(batch: pa.RecordBatch, least: int) -> Iterator[pa.RecordBatch]:
+    """Spans of windows that repeat in a batch sorted by anchor, and windows that have to be compared with other batches."""
+    keys, anchor = batch.column("key"), batch.column("anchor").to_numpy()
+    sizes = pc.binary_length(batch.column("windows")).to_numpy() // 8
+    hashes = np.frombuffer(b"".join(batch.column("windows").to_pylist()), np.int64)
+    row = np.repeat(np.arange(len(batch)), sizes)
+    start = batch.column("start").to_numpy()[row] + np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
+    _, origin, kind, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
+    origin, repeated = origin[kind], count[kind] > 1
+    names = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()[row]
+    first = (names == names[origin]) & (start < start[origin] + least)
+    at_edge = ((anchor == anchor[0]) | (anchor == anchor[-1]))[row] & first
+
+    state = np.where(repeated & ~at_edge, 1 + first, 0)
+    edges = np.flatnonzero((np.diff(row, prepend=-1) != 0) | (np.diff(state, prepend=-1) != 0))
+    last = np.append(edges[1:], len(row)) - 1
+    found = state[edges] > 0
+    edges, last = edges[found], last[found]
+    yield _spans(keys, row[edges], start[edges], start[last] + least, state[edges] == 2, None)
+    at = np.flatnonzero(at_edge)
+    yield _spans(keys, row[at], start[at], start[at] + least, repeated[at], hashes[at])
+
+
+def _spans(keys: pa.Array, row: np.ndarray, start: np.ndarray, end: np.ndarray, flag: np.ndarray, window: np.ndarray | None) -> pa.RecordBatch:
+    windows = pa.nulls(len(row), pa.int64()) if window is None else pa.array(window)
+    columns = [keys.take(pa.array(row)), pa.array(start.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(flag), windows]
+    return pa.RecordBatch.from_arrays(columns, ["key", "start", "end", "first", "window"])
 
 
 def repeated_spans(documents: DataFrame, text: str = "text", key: str = "doc_id", least: int = 50) -> DataFrame:
@@ -109,64 +101,47 @@ def repeated_spans(documents: DataFrame, text: str = "text", key: str = "doc_id"
 
     Returns ``(key, start, end, first)``: the span holds words ``start`` to
     ``end - 1`` of the row's text, words being what stands between white space
-    and control characters.  ``first`` marks the occurrence with the smallest
-    key and position, the one to keep.  A text that repeats itself counts.
-    Null, empty and shorter texts have no spans.  Keys should be unique and not
-    null; rows that share a key are reported together.
+    and control characters.  Each run of ``least`` words occurs first where key
+    and position are smallest.  Spans with ``first`` join the runs that occur
+    first there, the others those that occur earlier too; the two can overlap,
+    where a known passage goes on with words that are new.  A text that repeats
+    itself counts, and what overlaps the first occurrence belongs to it.  Null,
+    empty and shorter texts have no spans.  Keys should be unique and not null;
+    rows that share a key are reported together.  ``least`` is 8 or more.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    reach = least - GRAM
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, done = batch.column("key"), 0
             for run in text_batches(batch.column("text").to_pylist()):
-                owner, position, content = _suffixes(run, reach)
-                yield pa.RecordBatch.from_arrays(
-                    [keys.take(pa.array(owner + done)), pa.array(position.astype(np.int32)), _binary(content)],
-                    ["key", "position", "content"],
-                )
+                owner, anchor, start, bounds, hashes = _anchored_windows(run, least)
+                offsets = pa.py_buffer((8 * bounds).astype(np.int32))
+                windows = pa.Array.from_buffers(pa.binary(), len(owner), [None, offsets, pa.py_buffer(hashes)])
+                columns = [keys.take(pa.array(owner + done)), pa.array(anchor), pa.array(start.astype(np.int32)), windows]
+                yield pa.RecordBatch.from_arrays(columns, ["key", "anchor", "start", "windows"])
                 done += len(run)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Matches of neighbours, and the first and last rows, whose neighbours are in other partitions too."""
-        last = None
         for batch in batches:
-            if last is None:
-                yield at_edge(batch.slice(0, NEIGHBOURS))
-                last = batch.slice(0, 0)
-            joined = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0] if len(last) else batch
-            content = np.frombuffer(b"".join(joined.column("content").to_pylist()), np.uint8).reshape(len(joined), -1)
-            position = joined.column("position").to_numpy()
-            for apart in range(1, min(NEIGHBOURS + 1, len(joined))):
-                rows, begin, end, shared = _matches(content, position, reach, least, apart)
-                yield found(joined.column("key").take(pa.array(rows)), begin, end, shared)
-            last = joined.slice(max(0, len(joined) - NEIGHBOURS))
-        if last is not None:
-            yield at_edge(last)
-
-    names = ["key", "start", "end", "shared", "content"]
-
-    def found(keys: pa.Array, begin: np.ndarray, end: np.ndarray, shared: np.ndarray) -> pa.RecordBatch:
-        spans = [pa.array(begin.astype(np.int32)), pa.array(end.astype(np.int32)), pa.array(shared)]
-        return pa.RecordBatch.from_arrays([keys, *spans, pa.nulls(len(keys), pa.binary())], names)
-
-    def at_edge(rows: pa.RecordBatch) -> pa.RecordBatch:
-        key, position, content = rows.columns
-        return pa.RecordBatch.from_arrays([key, position, position, position.cast("int64"), content], names)
+            if len(batch):
+                yield from _compared(batch, least)
 
     named = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = named.schema["key"].dataType.simpleString()
-    schema = f"key {kind}, start int, end int, shared long, content binary"
-    suffixes = named.mapInArrow(describe, f"key {kind}, position int, content binary")
-    order = ["content", "key", "position"]
-    matches = suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, schema).checkpoint()
-    edges = matches.where("content is not null").select("key", F.col("start").alias("position"), "content")
-    matches = matches.unionByName(edges.coalesce(1).sortWithinPartitions(*order).mapInArrow(compare, schema))
-    matches = matches.where("content is null").select("key", "start", "end", "shared").distinct()
-    firsts = matches.groupBy("shared").agg(F.min(F.struct("key", "start")).alias("origin"))
-    marked = join_hot_keys(matches, firsts, "shared").withColumn("first", F.struct("key", "start") == F.col("origin"))
-    marked = marked.groupBy("key", "start", "end").agg(F.min("first").alias("first"))
+    rows = named.mapInArrow(describe, f"key {kind}, anchor long, start int, windows binary")
+    order = ["anchor", "key", "start"]
+    compared = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    compared = compared.mapInArrow(compare, f"key {kind}, start int, end int, first boolean, window long").checkpoint()
+    unsettled = compared.where("window is not null")
+    origins = unsettled.groupBy("window").agg(
+        F.min(F.struct("key", "start")).alias("origin"), (F.max("first") | (F.count(F.lit(1)) > 1)).alias("repeated")
+    )
+    settled = unsettled.join(origins.where("repeated"), "window").withColumn(
+        "first", F.col("key").eqNullSafe(F.col("origin.key")) & (F.col("start") < F.col("origin.start") + least)
+    )
+    columns = ["key", "start", "end", "first"]
+    marked = compared.where("window is null").select(columns).unionByName(settled.select(columns))
     before = Window.partitionBy("key", "first").orderBy("start", "end")
     reached = F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1))
     islands = marked.withColumn("new", (F.coalesce(reached, F.lit(-1)) < F.col("start")).cast("int"))
