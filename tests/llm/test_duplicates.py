@@ -132,6 +132,17 @@ def test_new_words_after_a_known_passage_stay_once(spark):
     assert left == {0: texts[0], 1: own[1] + more, 2: own[2]}
 
 
+def test_passages_are_found_though_they_end_in_a_line_of_many_texts(spark):
+    rng = random.Random(9)
+    line = rng.choices(VOCABULARY, k=40)
+    texts = [rng.choices(VOCABULARY, k=30) + line + rng.choices(VOCABULARY, k=20) for _ in range(400)]
+    for i in range(0, 80, 2):
+        texts[i + 1][10:30] = texts[i][10:30]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    spans = {(r["doc_id"], r["start"], r["end"], r["first"]) for r in repeated_spans(rows).collect()}
+    assert spans == {(i, 10, 70, i % 2 == 0) for i in range(80)}
+
+
 def test_a_text_that_repeats_itself_keeps_its_first_passage(spark):
     rows = spark.createDataFrame([(1, "na " * 5000), (2, "na " * 300 + "end")], "doc_id long, text string")
     left = {r["doc_id"]: r["text"].split() for r in drop_repeated_passages(rows).collect()}
