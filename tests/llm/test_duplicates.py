@@ -143,6 +143,22 @@ def test_passages_are_found_though_they_end_in_a_line_of_many_texts(spark):
     assert spans == {(i, 10, 70, i % 2 == 0) for i in range(80)}
 
 
+@pytest.mark.parametrize("batch", [7, 10000])
+def test_a_passage_of_many_texts_stays_in_one(spark, batch):
+    rng = random.Random(10)
+    passage = rng.choices(VOCABULARY, k=55)
+    texts = [rng.choices(VOCABULARY[:3], k=20) + passage for _ in range(600)]
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(batch))
+    try:
+        left = [r["text"] for r in drop_repeated_passages(rows).collect()]
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(" ".join(passage) in t for t in left) == 1
+
+
 def test_a_text_that_repeats_itself_keeps_its_first_passage(spark):
     rows = spark.createDataFrame([(1, "na " * 5000), (2, "na " * 300 + "end")], "doc_id long, text string")
     left = {r["doc_id"]: r["text"].split() for r in drop_repeated_passages(rows).collect()}
