@@ -62,6 +62,18 @@ def test_licences_come_from_the_text_or_the_nearest_folder_above(spark):
     assert scan_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
 
 
+def test_ordinary_words_around_a_statement_weigh_little(spark):
+    said = {
+        "a": ("It was released under the MIT License.", "MIT"),
+        "b": ("It is licensed under the Apache License, Version 2.0, as it was and by that", "Apache-2.0"),
+    }
+    plain = [(f"p{i}", f"it was as it is and by that under the {i}", None) for i in range(2000)]
+    rows = spark.createDataFrame([(p, t, name) for p, (t, name) in said.items()] + plain, "path string, text string, expected string")
+    found = scan_licenses(rows)
+    assert found.where("not license <=> expected").count() == 0
+    assert found.where("similarity > 0.9").count() == 2
+
+
 def _vectors(spark, values: list):
     return spark.createDataFrame([(i, v, 1) for i, v in enumerate(values)], "vec_id long, embedding array<float>, score int")
 

@@ -1,8 +1,8 @@
 """Licences of files, from their own text or from the nearest directory above.
 
 Lines of text, and licence files as a whole, are compared with templates by the
-cosine of their TF-IDF vectors.  How rare a template's terms are is counted
-over all files.  A text can only reach the wanted cosine if it holds one of a
+cosine of their TF-IDF vectors.  How rare each term is is counted over all
+files.  A text can only reach the wanted cosine if it holds one of a
 template's heaviest terms, so all others are left out before any term is joined;
 this loses nothing, by the Cauchy-Schwarz inequality.
 
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.functions.joins import join_hot_keys
+from trialspark.session import ensure_checkpoint_dir
 
 #: Statements by which files refer to common licences, by SPDX identifier.
 TEMPLATES = {
@@ -43,12 +44,11 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), _BREAK), lambda t: t != "")
 
 
-def _rarity(files: DataFrame, text: str, vocabulary: list[str]) -> tuple[dict[str, float], float]:
-    """Inverse document frequency of the vocabulary over all files, and of a term no file holds."""
-    held = F.array_intersect(_words(F.col(text)), F.array(*map(F.lit, vocabulary)))
-    counts = {r["term"]: r["count"] for r in files.select(F.explode(held).alias("term")).groupBy("term").count().collect()}
+def _rarity(files: DataFrame, text: str) -> tuple[DataFrame, float]:
+    """``(term, idf)`` of every term by the number of files that hold it, and the weight of a term no file holds."""
     most = math.log(files.count() + 1) + 1
-    return {t: most - math.log(counts.get(t, 0) + 1) for t in vocabulary}, most
+    held = files.select(F.explode(F.array_distinct(_words(F.col(text)))).alias("term")).groupBy("term").count()
+    return held.select("term", (F.lit(most) - F.log(F.col("count") + 1)).alias("idf")).checkpoint(), most
 
 
 def _heaviest(weights: dict[str, float], least: float) -> list[str]:
@@ -66,7 +66,10 @@ def _heaviest(weights: dict[str, float], least: float) -> list[str]:
 def stated_licenses(files: DataFrame, text: str, path: str, templates: dict[str, list[str]], least: float) -> DataFrame:
     """``(path, license, similarity)`` of the statement closest to a template in each path's texts."""
     counted = [(name, _terms(line)) for name, lines in templates.items() for line in lines]
-    idf, most = _rarity(files, text, sorted({t for _, terms in counted for t in terms}))
+    ensure_checkpoint_dir(files.sparkSession)
+    rarity, most = _rarity(files, text)
+    vocabulary = sorted({t for _, terms in counted for t in terms})
+    idf = dict.fromkeys(vocabulary, most) | {r["term"]: r["idf"] for r in rarity.where(F.col("term").isin(vocabulary)).collect()}
     weighted = [(name, {t: n * idf[t] for t, n in terms.items()}) for name, terms in counted]
     markers = sorted({t for _, weights in weighted for t in _heaviest(weights, least)})
     marked = rf"(?i)(?<![a-z0-9.])({'|'.join(map(re.escape, markers))})(?![a-z0-9])"
@@ -81,9 +84,9 @@ def stated_licenses(files: DataFrame, text: str, path: str, templates: dict[str,
     lines = files.where(F.col(text).rlike(marked)).select(F.col(path).alias("path"), F.explode(passages).alias("line"))
     lines = lines.where(F.col("line").rlike(marked)).distinct()
     terms = lines.select("path", F.xxhash64("line").alias("line"), F.explode(_words(F.col("line"))).alias("term"))
-    counts = terms.groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("n"))
-    rarity = known.select("term").distinct().withColumn("idf", F.create_map(*[F.lit(x) for p in idf.items() for x in p])[F.col("term")])
-    weights = counts.join(F.broadcast(rarity), "term", "left").withColumn("weight", F.col("n") * F.coalesce("idf", F.lit(most)))
+    counts = terms.groupBy("path", "line", "term").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    rarity = rarity.join(counts.select("term").distinct(), "term", "left_semi")
+    weights = join_hot_keys(counts, rarity, "term").withColumn("weight", F.col("n") * F.col("idf"))
     length = weights.groupBy("path", "line").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     products = weights.join(F.broadcast(known), "term").groupBy("path", "line", "template", "license").agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
     scored = products.join(length, ["path", "line"]).withColumn("similarity", F.col("product") / F.col("length"))
