@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trialspark.llm.exact_search import top_inner_products
 from trialspark.llm.graph_search import nearest_neighbours
 from trialspark.llm.jobs import SITE_RULES
-from trialspark.llm.licenses import scan_licenses
+from trialspark.llm.licenses import full_texts, scan_licenses
 from trialspark.llm.url_filter import BLOCK, TRACKING_RULES, UrlRule, judge_urls
 
 
@@ -74,6 +74,20 @@ def test_ordinary_words_around_a_statement_weigh_little(spark):
     assert found.where("similarity > 0.9").count() == 2
 
 
+def test_full_texts_and_versions_of_licences(spark):
+    texts = full_texts()
+    files = {f"{name}/LICENSE": (f"Copyright 2020 Some One\n\n{text}", name) for name, text in texts.items()}
+    files |= {f"{name}/src/a.py": ("plain words", name) for name in texts}
+    body = texts["BSD-3-Clause"]
+    files["body/COPYING"] = (body[body.index("Redistribution") :], "BSD-3-Clause")
+    files["two.txt"] = ("GNU General Public License, version 2", "GPL-2.0")
+    files["three.txt"] = ("GNU General Public License, version 3", "GPL-3.0")
+    files["other/LICENSE"] = ("You may read this text and copy the parts of it that you like, for the use of all.", None)
+    plain = [(f"p{i}", f"it was as it is and by that of the {i}", None) for i in range(500)]
+    rows = spark.createDataFrame([(p, t, name) for p, (t, name) in files.items()] + plain, "path string, text string, expected string")
+    assert [tuple(r) for r in scan_licenses(rows).where("not license <=> expected").select("path", "license").collect()] == []
+
+
 def _vectors(spark, values: list):
     return spark.createDataFrame([(i, v, 1) for i, v in enumerate(values)], "vec_id long, embedding array<float>, score int")
 
