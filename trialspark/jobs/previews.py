@@ -81,8 +81,18 @@ def preview_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_removed_country(spark: SparkSession, folder: str) -> DataFrame:
-    """First ten removed studies whose site-country list is exactly United Kingdom."""
-    return previews.preview_removed_country(staged(spark, folder, "locations"), staged(spark, folder, STUDIES))
+    """First ten studies that dropped the United Kingdom and no other country."""
+    return previews.preview_removed_country(staged(spark, folder, "removed_trial_location_countries"))
+
+
+def preview_unpublished(spark: SparkSession, folder: str) -> DataFrame:
+    """First ten staged study citations that say the study has not been published."""
+    return previews.preview_unpublished(staged(spark, folder, "study_references"))
+
+
+def preview_by_pmid(spark: SparkSession, folder: str) -> DataFrame:
+    """First ten staged results citations of one PubMed article."""
+    return previews.preview_by_pmid(staged(spark, folder, "results_reference"))
 
 
 def list_experimental_arm_sponsors(spark: SparkSession, folder: str) -> DataFrame:

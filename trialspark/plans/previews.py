@@ -100,51 +100,31 @@ def preview_earliest_completed(cohort: DataFrame) -> DataFrame:
     return top_rows(cohort, _eq("status", "Completed"), ["start_year"], None, COHORT_PREVIEW_ROWS)
 
 
-# -- country lists built from sites -------------------------------------------
+# -- countries and citations --------------------------------------------------
 
-def country_lists(locations: DataFrame) -> DataFrame:
-    """Each study's distinct non-null site countries, sorted and joined by ``', '``.
+def preview_country(locations: DataFrame, country: str = "China") -> DataFrame:
+    """First ten studies, by registry number, whose non-null site countries all equal ``country``.
 
-    One row per non-null registry number with at least one country.  The set
-    per study is bounded by the number of countries, and Spark merges partial
-    sets map-side, so a study with very many sites does not gather its rows.
+    Minimum and maximum decide that without building the studies' country lists.
     """
-    return (
-        locations.where(F.col(KEY).isNotNull() & F.col("facility_country").isNotNull())
-        .groupBy(KEY)
-        .agg(F.array_join(F.array_sort(F.collect_set("facility_country")), ", ").alias("country"))
-    )
-
-
-def studies_with_only_country(locations: DataFrame, country: str) -> DataFrame:
-    """Studies whose country list is exactly ``country``: every non-null site
-    country equals it.  Min and max decide that without building the lists."""
     per_study = (
         locations.where(F.col(KEY).isNotNull())
         .groupBy(KEY)
         .agg(F.min("facility_country").alias("lo"), F.max("facility_country").alias("hi"))
     )
     only = per_study.where((F.col("lo") == F.lit(country)) & (F.col("hi") == F.lit(country)))
-    return only.select(KEY, F.col("lo").alias("country"))
+    return only.select(KEY, F.col("lo").alias("country")).orderBy(KEY).limit(PREVIEW_ROWS)
 
 
-def preview_country(locations: DataFrame, country: str = "China") -> DataFrame:
-    """First ten studies, by registry number, whose country list is exactly ``country``."""
-    return studies_with_only_country(locations, country).orderBy(KEY).limit(PREVIEW_ROWS)
-
-
-def removed_country_lists(locations: DataFrame, studies: DataFrame) -> DataFrame:
-    """Country lists of removed studies: sites whose registry number is no longer listed."""
-    return country_lists(locations).join(studies.select(KEY), KEY, "left_anti")
-
-
-def preview_removed_country(locations: DataFrame, studies: DataFrame, country: str = "United Kingdom") -> DataFrame:
-    """First ten removed studies whose dropped-country list equals ``country``."""
-    lists = removed_country_lists(locations, studies)
-    return lists.where(F.col("country") == F.lit(country)).orderBy(KEY).limit(PREVIEW_ROWS)
+def preview_removed_country(removed: DataFrame, country: str = "United Kingdom") -> DataFrame:
+    """First ten studies whose list of removed countries is exactly ``country``.
 
+    A list holds the countries that a study dropped, as the registry stores it, so
+    one that names further countries does not match.  The study itself may still
+    be registered.
+    """
+    return top_rows(removed, _eq("country", country), [KEY], None, PREVIEW_ROWS)
 
-# -- citations ----------------------------------------------------------------
 
 def preview_unpublished(citations: DataFrame) -> DataFrame:
     """First ten study citations equal to the stock not-published sentence."""

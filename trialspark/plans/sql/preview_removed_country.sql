@@ -1,12 +1,5 @@
--- Removed studies (site rows whose registry number is absent from the study
--- table) whose sorted, comma-joined country list is exactly United Kingdom.
-SELECT nct_number, country FROM (
-    SELECT nct_number, string_agg(DISTINCT facility_country, ', ' ORDER BY facility_country) AS country
-    FROM locations
-    WHERE nct_number IS NOT NULL AND facility_country IS NOT NULL
-      AND nct_number NOT IN (SELECT nct_number FROM clinical_studies_main WHERE nct_number IS NOT NULL)
-    GROUP BY nct_number
-)
+-- Studies whose stored list of removed countries is exactly United Kingdom.
+SELECT * FROM removed_trial_location_countries
 WHERE country = 'United Kingdom'
-ORDER BY nct_number
+ORDER BY nct_number NULLS FIRST, country NULLS FIRST, serialid NULLS FIRST, source_serialid NULLS FIRST
 LIMIT 10
