@@ -15,12 +15,16 @@ from pyspark.sql import functions as F
 from trialspark.llm.exact_search import top_inner_products
 from trialspark.llm.graph_search import nearest_neighbours
 from trialspark.llm.language_id import fit_language_model, identify_language
+from trialspark.llm.manifest import folded_root, row_digest, with_witnesses, witness_digest
+from trialspark.llm.minhash_forest import near_duplicate_sets
 from trialspark.llm.packing import pack_pieces, token_pieces
 from trialspark.llm.quality import bounded_sample, fit_quality_model, quality_score
 from trialspark.llm.repeated_passages import repeated_spans
 from trialspark.llm.segmentation import sampled_encodings
 from trialspark.llm.simhash import near_duplicates
 from trialspark.llm.url_filter import ALLOW, BLOCK, TRACKING_RULES, UrlRule, judge_urls
+from trialspark.llm.vector_shards import usable_vectors
+from trialspark.llm.whitening import fit_whitening, identity_error, whitened
 
 QUALITY_SAMPLE = 4000
 TOKENIZER = "byte_bpe_50k.json"
@@ -84,6 +88,17 @@ def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def link_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share 85% of their three-word shingles with another, grouped, and the one to keep of each group."""
+    found = near_duplicate_sets(_table(spark, folder, "documents"), shingle=3, percent=85)
+    return found.select(
+        "doc_id",
+        F.col("size").alias("n_shingles"),
+        F.col("component").alias("component_id"),
+        F.col("doc_id").eqNullSafe(F.col("component")).alias("kept"),
+    )
+
+
 def tokenizer_file(name: str = TOKENIZER) -> str:
     """Tokenizer file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -132,3 +147,46 @@ def search_products(spark: SparkSession, folder: str) -> DataFrame:
 def sample_encodings(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled segmentations of every document into SentencePiece ids."""
     return sampled_encodings(_table(spark, folder, "documents"), tokenizer_file(PIECE_MODEL), k=2)
+
+
+def verify_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle manifest of the documents, and whether each is proven by its witness after a trial change.
+
+    The trial takes the line breaks out of half the texts, by the checksum of
+    their key; a witness must then lead to another root, unless the text had none.
+    """
+    documents = _table(spark, folder, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    damaged = F.when(_fold("doc_id", 2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = documents.select(
+        "doc_id", "source", row_digest([*columns, "text"]).alias("leaf"), row_digest([*columns, damaged]).alias("offered")
+    )
+    return with_witnesses(leaves).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        witness_digest("witness").alias("proof_sha256"),
+        folded_root("offered", "witness").alias("folded_root"),
+        (folded_root("offered", "witness") == F.col("root")).alias("verified"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to 32 whitened components of every vector, a row each, with the fit's share of variance and its error."""
+    vectors = usable_vectors(_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    model = fit_whitening(vectors, "vector", components=32, scale=64, offset=1_000_000)
+    found = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None or not model.explained:
+        return spark.createDataFrame([], found)
+    explained = F.array(*map(F.lit, model.explained))
+    rows = vectors.select("id", whitened(F.col("vector"), model).alias("row"))
+    return rows.select("id", "row.deviation", F.posexplode("row.components").alias("place", "whitened")).select(
+        F.col("id").alias("vec_id"),
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        explained[F.col("place")].alias("explained"),
+        F.lit(identity_error(vectors, model)).alias("identity_error"),
+    )
