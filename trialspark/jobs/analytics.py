@@ -3,11 +3,15 @@ collaboration networks and the termination model."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trialspark.jobs.common import curated, staged
 from trialspark.operators import components, termination
-from trialspark.plans import analytics, overviews, track_records
+from trialspark.operators.matching import similar_names
+from trialspark.plans import analytics, overviews, timelines, track_records
 
 STUDIES = "clinical_studies_main"
 
@@ -133,3 +137,44 @@ def unreported_results(spark: SparkSession, folder: str) -> DataFrame:
 def list_study_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """What changed between successive listings of the same study, one row per changed column."""
     return overviews.study_revisions(staged(spark, folder, STUDIES))
+
+
+def country_withdrawals(spark: SparkSession, folder: str) -> DataFrame:
+    """How often studies drop each country, against those with sites there."""
+    return track_records.country_withdrawals(
+        staged(spark, folder, "removed_trial_location_countries"), staged(spark, folder, "locations")
+    )
+
+
+def research_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each condition is studied, by large companies and overall, with its completed drug studies."""
+    return track_records.research_gaps(
+        curated(spark, folder, STUDIES), staged(spark, folder, "interventions"), curated(spark, folder, "cohort_trials")
+    )
+
+
+def time_to_termination(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated share of studies that escape termination up to each day after the start, per phase."""
+    return timelines.time_to_termination(curated(spark, folder, STUDIES))
+
+
+def trials_running_at_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The most studies that each sponsor runs on one day for one condition."""
+    return timelines.trials_running_at_once(curated(spark, folder, STUDIES))
+
+
+#: Every column that names an organization.
+ORGANIZATION_COLUMNS = (
+    (STUDIES, "lead_sponsor_agency"),
+    (STUDIES, "overall_official_affiliation"),
+    ("collaborators", "collaborator_agency"),
+    ("responsible_parties", "organization"),
+    ("responsible_parties", "investigator_affiliation"),
+    ("cohort_trials", "sponsor"),
+)
+
+
+def match_organizations(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of organization names that probably mean the same organization."""
+    names = [staged(spark, folder, table).select(F.col(column).alias("name")) for table, column in ORGANIZATION_COLUMNS]
+    return similar_names(reduce(DataFrame.unionByName, names), least=0.7)

@@ -124,3 +124,50 @@ def unreported_results(studies: DataFrame, results: DataFrame, publications: Dat
         )
     )
     return counted.withColumn("unreported_share", F.col("unreported").cast("double") / F.col("completed"))
+
+
+def country_withdrawals(removed: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per country, the studies that dropped it against those with a site there.
+
+    ``removed`` holds each study's list of dropped countries, ``locations`` all
+    staged sites.  A list separates names by ``', '``, which also stands within
+    names such as ``Korea, Republic of``.  A study may count in both columns.
+    """
+    # A comma parts two names unless what follows, up to the next one, ends the name before it.
+    names = F.split(folded("country"), "(?s), (?!(?:(?!, ).)*republic of)")
+    dropped = removed.select(KEY, F.explode(names).alias("country"), F.lit(True).alias("dropped"))
+    sites = locations.select(KEY, folded("facility_country").alias("country"), F.lit(False).alias("dropped"))
+    pairs = (
+        dropped.unionByName(sites)
+        .where(F.col(KEY).isNotNull() & (F.col("country") != ""))
+        .groupBy("country", KEY)
+        .agg(F.bool_or("dropped").alias("dropped"), F.bool_or(~F.col("dropped")).alias("with_sites"))
+    )
+    counted = pairs.groupBy("country").agg(
+        F.count_if("dropped").alias("dropped"), F.count_if("with_sites").alias("with_sites"), F.count("*").alias("either")
+    )
+    return counted.select("country", "dropped", "with_sites", (F.col("dropped") / F.col("either")).alias("dropped_share"))
+
+
+def research_gaps(studies: DataFrame, interventions: DataFrame, cohort: DataFrame) -> DataFrame:
+    """How much each condition is studied, by the cohort's large companies and overall.
+
+    ``studies`` and ``cohort`` are curated, ``interventions`` staged.  Conditions
+    are compared without regard to case and spacing; a list of several is one.
+    A drug study has any intervention of type Drug.
+    """
+    sponsors = cohort.select(F.col("sponsor").alias("lead_sponsor_agency"), F.col("sponsor").alias("company")).distinct()
+    drugs = interventions.where(F.col("intervention_type") == "Drug").select(KEY, F.lit(True).alias("drug")).distinct()
+    named = studies.select(KEY, folded("condition").alias("condition"), "lead_sponsor_agency", "start_date", _ended("Completed").alias("completed"))
+    known = join_hot_keys(named.where("condition IS NOT NULL"), sponsors, "lead_sponsor_agency", "left").join(drugs, KEY, "left")
+    # One row per condition and company first, so that a common condition is counted by many tasks.
+    parts = known.groupBy("condition", "company").agg(
+        F.count("*").alias("studies"), F.count_if(F.col("completed") & F.col("drug")).alias("drugs"), F.max("start_date").alias("latest")
+    )
+    return parts.groupBy("condition").agg(
+        F.sum("studies").alias("studies"),
+        F.coalesce(F.sum(F.when(F.col("company").isNotNull(), F.col("studies"))), F.lit(0)).alias("large_company_studies"),
+        F.count("company").alias("large_companies"),
+        F.sum("drugs").alias("completed_drug_studies"),
+        F.max("latest").alias("latest_start"),
+    )
