@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialspark.jobs.common import curated, modeled, staged
 from trialspark.operators.curation import curate_table
-from trialspark.plans import overviews, refresh, views
-from trialspark.sources.catalog import Warehouse, replace_many
+from trialspark.plans import overviews, quarantine, refresh, views
+from trialspark.sources.catalog import Warehouse, new_version, replace_many
 from trialspark.sources.staging import read_all_staged
-from trialspark.tables import KEY, modeled_schema
+from trialspark.tables import CHILD_TABLES, KEY, SUPPLEMENTS, modeled_schema
 
 
 def refresh_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +17,18 @@ def refresh_registry(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_registry(Warehouse(spark), read_all_staged(spark, folder))
 
 
+def freeze_release(spark: SparkSession, folder: str, release: str | None = None) -> DataFrame:
+    """Keep the modeled tables as a release under a name of its own, by default the time of writing."""
+    name = release or new_version().replace("-", "_")
+    return refresh.freeze_release(Warehouse(spark), name, read_all_staged(spark, folder))
+
+
+def quarantine_orphan_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Divide every staged child table into checked rows and rows of no registered study; list the latter."""
+    children = {table: staged(spark, folder, table) for table in CHILD_TABLES + SUPPLEMENTS}
+    return quarantine.quarantine_orphans(Warehouse(spark), staged(spark, folder, "clinical_studies_main"), children)
+
+
 def summarize_studies(spark: SparkSession, folder: str) -> DataFrame:
     """Write ``reporting.study_overview``: each study with counts of all its sites, arms, outcomes and results."""
     children = {table: staged(spark, folder, table) for table in overviews.COUNTED_AS}

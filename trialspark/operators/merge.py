@@ -9,6 +9,7 @@ nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trialspark.operators.curation import curate_table
 from trialspark.sources.catalog import Warehouse
@@ -43,6 +44,12 @@ class MergedTable:
         """The current rows, one per registry number."""
         return self.warehouse.table(self.layer, f"{self.name}_current")
 
+    def rows_of(self, keys: DataFrame, key: str) -> DataFrame:
+        """All stored rows whose registry number is in column ``key`` of ``keys``; the first of each number is current."""
+        columns = MODELED[self.name].output_columns
+        tables = [self.warehouse.table(self.layer, table).select(*columns) for table in (self.name, self.updates)]
+        return tables[0].unionByName(tables[1]).join(keys, F.col(KEY).eqNullSafe(F.col(key)), "left_semi")
+
     def merge(self, batch: DataFrame) -> None:
         """Merge modeled rows: new registry numbers are added, and a row is replaced by one that comes before it."""
         self.warehouse.append(curate_table(batch, self.name), self.layer, self.updates, schema=modeled_schema(self.name))

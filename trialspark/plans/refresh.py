@@ -141,3 +141,14 @@ def refresh_from_csv(
     )
     modeled = _write_modeled(warehouse, staging, parallelism)
     return _written(staging, modeled, write_curated(warehouse, modeled, parallelism))
+
+
+def freeze_release(warehouse: Warehouse, release: str, extracts: Mapping[str, DataFrame]) -> DataFrame:
+    """Write the 14 modeled tables as a release that is never overwritten; return every table's counts.
+
+    Figures that were published from a release can be checked against it later.
+    A second run with the same name fails and leaves the release as it is.
+    """
+    layer = f"release_{release}"
+    tables = {n: warehouse.create(model_table(extracts[MODELED[n].source], n), layer, n) for n in MODELED_TABLES}
+    return layer_summaries([(layer, n, df, KEY) for n, df in tables.items()])

@@ -116,7 +116,7 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(layer, table)} ({columns}) USING parquet LOCATION '{location}'")
         return self.table(layer, table)
 
-    def _take_over(self, layer: str, table: str, written: str) -> None:
+    def take_over(self, layer: str, table: str, written: str) -> None:
         """Give ``table`` the files of table ``written``, whose entry then goes.
 
         Where both have the same columns and buckets, readers find either the old
@@ -157,7 +157,7 @@ class Warehouse:
         if bucket_by is not None:
             writer = writer.bucketBy(self.key_buckets, bucket_by).sortBy(bucket_by)
         writer.saveAsTable(f"{db}.{written}")
-        self._take_over(layer, table, written)
+        self.take_over(layer, table, written)
         return self.table(layer, table)
 
     def create(self, df: DataFrame, layer: str, table: str) -> DataFrame:
