@@ -9,6 +9,8 @@ from collections import Counter
 from trialspark.operators.curation import curate_table
 from trialspark.operators.merge import MergedTable
 from trialspark.operators.modeling import model_table
+from trialspark.plans import views
+from trialspark.plans.refresh import write_curated
 from trialspark.sources.catalog import Warehouse
 from trialspark.streaming.curation import start_curation_stream
 from trialspark.streaming.ingest import read_staging_output, start_staging_stream
@@ -191,3 +193,22 @@ def test_staging_stream_reads_csv_extracts_with_multiline_fields(spark, scratch_
     rows = read_staging_output(spark, staging, "locations").orderBy("serialid").collect()
     assert [r.facility_name for r in rows] == ["Site A", "Site\nB", "Site\nB"]
     assert rows[0].facility_zip == "01234"
+
+
+def test_stored_views_show_merged_studies(spark, scratch_dir):
+    layers = {layer: f"{layer}_seen" for layer in ("curated", "reporting")}
+    warehouse = Warehouse(spark, root=os.path.join(scratch_dir, "wh"), layers=layers)
+    columns = staged_schema("clinical_studies_main")
+
+    def studies(*rows):
+        staged = [tuple({"nct_number": k, "overall_status": status, "serialid": n}.get(c) for c in columns.names) for k, status, n in rows]
+        return model_table(spark.createDataFrame(staged, columns), "clinical_studies_main")
+
+    partners = spark.createDataFrame([(k, None, "NIH", i, i) for i, k in enumerate(("N1", "N2", "N3"))], staged_schema("collaborators"))
+    write_curated(warehouse, {"clinical_studies_main": studies(("N1", "Completed", 5), ("N2", "Completed", 6)), "collaborators": model_table(partners, "collaborators")})
+    view = views.publish_view(warehouse, "v_completed_cases")
+    assert _rows(view) == Counter([("NIH", 2)])
+    MergedTable(warehouse, "clinical_studies_main").merge(studies(("N3", "Completed", 7), ("N2", "Terminated", 1), ("N1", "Terminated", 9)))
+    assert _rows(spark.table("reporting_seen.v_completed_cases")) == Counter([("NIH", 2)])
+    MergedTable(warehouse, "clinical_studies_main").merge(studies(("N3", "Terminated", 3)))
+    assert _rows(spark.table("reporting_seen.v_completed_cases")) == Counter([("NIH", 1)])

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trialspark.jobs.common import curated, modeled, staged
-from trialspark.operators.curation import curate_table
 from trialspark.plans import overviews, quarantine, refresh, views
-from trialspark.sources.catalog import Warehouse, new_version, replace_many
+from trialspark.sources.catalog import Warehouse, new_version
 from trialspark.sources.staging import read_all_staged
-from trialspark.tables import CHILD_TABLES, KEY, SUPPLEMENTS, modeled_schema
+from trialspark.tables import CHILD_TABLES, SUPPLEMENTS
 
 
 def refresh_registry(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,14 +46,7 @@ def build_publication_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 def _publish(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Write the curated tables a view reads, then create or replace the view."""
     warehouse = Warehouse(spark)
-    tables = views.VIEWS[name][1]
-    replace_many(
-        warehouse,
-        "curated",
-        {t: (lambda t=t: curate_table(modeled(spark, folder, t), t)) for t in tables},
-        {t: modeled_schema(t) for t in tables},
-        bucket_by=KEY,
-    )
+    refresh.write_curated(warehouse, {t: modeled(spark, folder, t) for t in views.VIEWS[name][1]})
     return views.publish_view(warehouse, name)
 
 

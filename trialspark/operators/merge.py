@@ -21,7 +21,8 @@ class MergedTable:
 
     ``<name>`` holds the rows of the last refresh or compaction, ``<name>_updates``
     the survivors of each later batch, and the view ``<name>_current`` the
-    survivors of both: the current table.
+    survivors of both: the current table.  Only registry numbers with updates are
+    put in order again to read it.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, layer: str = "curated") -> None:
@@ -30,15 +31,24 @@ class MergedTable:
         for table in (name, self.updates):
             if not warehouse.exists(layer, table):
                 warehouse.open_table(layer, table, modeled_schema(name))
-        spec = MODELED[name]
+        self.current = warehouse.qualified(layer, f"{name}_current")
+        warehouse.create_view(layer, f"{name}_current", self._current_sql())
+
+    def _current_sql(self) -> str:
+        """Rows without updates as they are; of those with updates, the first per registry number."""
+        spec = MODELED[self.name]
         columns = ", ".join(spec.output_columns)
         order = ", ".join(f"{column} NULLS LAST" for column in spec.survivor_order())
-        rows = " UNION ALL ".join(f"SELECT {columns} FROM {warehouse.qualified(layer, t)}" for t in (name, self.updates))
-        warehouse.create_view(
-            layer,
-            f"{name}_current",
-            f"SELECT {columns} FROM (SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY {order}) AS place FROM ({rows})) WHERE place = 1",
-        )
+        table, updates = (self.warehouse.qualified(self.layer, t) for t in (self.name, self.updates))
+        updated = f"(SELECT DISTINCT {KEY} AS updated FROM {updates}) ON {KEY} <=> updated"
+        return f"""
+            SELECT {columns} FROM {table} LEFT ANTI JOIN {updated}
+            UNION ALL
+            SELECT {columns} FROM (
+                SELECT *, row_number() OVER (PARTITION BY {KEY} ORDER BY {order}) AS place FROM (
+                    SELECT {columns} FROM {updates} UNION ALL SELECT {columns} FROM {table} LEFT SEMI JOIN {updated}
+                )
+            ) WHERE place = 1"""
 
     def read(self) -> DataFrame:
         """The current rows, one per registry number."""

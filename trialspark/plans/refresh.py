@@ -58,16 +58,17 @@ def _write_modeled(warehouse: Warehouse, staged: Mapping[str, DataFrame], parall
 
 
 def write_curated(warehouse: Warehouse, modeled: Mapping[str, DataFrame], parallelism: int = 8) -> dict[str, DataFrame]:
-    """Write the 13 curated tables, bucketed by registry number; batches merged into earlier ones are dropped."""
+    """Write the curated tables of ``modeled``, bucketed by registry number; batches merged into earlier ones are dropped."""
+    names = [n for n in CURATED_TABLES if n in modeled]
     curated = replace_many(
         warehouse,
         "curated",
-        {n: (lambda n=n: curate_table(modeled[n], n)) for n in CURATED_TABLES},
-        {n: modeled_schema(n) for n in CURATED_TABLES},
+        {n: (lambda n=n: curate_table(modeled[n], n)) for n in names},
+        {n: modeled_schema(n) for n in names},
         parallelism,
         bucket_by=KEY,
     )
-    for name in CURATED_TABLES:
+    for name in names:
         if warehouse.exists("curated", f"{name}_updates"):
             MergedTable(warehouse, name).drop_updates()
     return curated

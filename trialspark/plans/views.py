@@ -2,8 +2,8 @@
 
 A stored view is SQL text, so each view restates its report in Spark SQL over
 the curated database.  Reading a view always evaluates it against the curated
-tables as they are at read time: after a refresh it shows the new figures
-without being recreated.  ``NOT IN`` is written as an anti join guarded by
+tables as they are at read time: after a refresh, or a batch of studies merged
+since, it shows the new figures without being recreated.  ``NOT IN`` is written as an anti join guarded by
 scalar subqueries, the same null semantics the DataFrame report uses, so the
 view never falls back to a nested-loop join on large inputs.
 """
@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from trialspark.operators.merge import MergedTable
 from trialspark.sources.catalog import Warehouse
 
 COMPLETED_CASES = """
 SELECT c.collaborator_agency_class, count(*) AS completed
-FROM {curated}.clinical_studies_main s
+FROM {studies} s
 JOIN {curated}.collaborators c ON s.nct_number = c.nct_number
 WHERE s.overall_status = 'Completed'
 GROUP BY c.collaborator_agency_class
@@ -24,7 +25,7 @@ GROUP BY c.collaborator_agency_class
 
 TERMINATED_CASES = """
 SELECT c.collaborator_agency_class, count(*) AS terminated
-FROM {curated}.clinical_studies_main s
+FROM {studies} s
 JOIN {curated}.collaborators c ON s.nct_number = c.nct_number
 WHERE s.overall_status = 'Terminated'
 GROUP BY c.collaborator_agency_class
@@ -35,7 +36,7 @@ SELECT s.lead_sponsor_agency_class,
        count_if(e.eligibility_gender = 'Male') AS males_count,
        count_if(e.eligibility_gender = 'Female') AS females_count,
        count_if(e.eligibility_gender = 'All') AS all_count
-FROM {curated}.clinical_studies_main s
+FROM {studies} s
 JOIN {curated}.eligibility e ON s.nct_number = e.nct_number
 WHERE s.lead_sponsor_agency_class IN ('Industry', 'NIH', 'U.S. Fed', 'Other')
 GROUP BY s.lead_sponsor_agency_class
@@ -45,11 +46,11 @@ AVG_ENROLLMENT = """
 WITH excluded AS (
     SELECT sponsor AS value FROM {curated}.cohort_trials
     UNION
-    SELECT lead_sponsor_agency FROM {curated}.clinical_studies_main WHERE enrollment > 75000
+    SELECT lead_sponsor_agency FROM {studies} WHERE enrollment > 75000
 ),
 registry AS (
     SELECT s.enrollment
-    FROM {curated}.clinical_studies_main s
+    FROM {studies} s
     LEFT ANTI JOIN (SELECT value FROM excluded WHERE value IS NOT NULL) x
         ON s.lead_sponsor_agency = x.value
     WHERE (SELECT count_if(value IS NULL) FROM excluded) = 0
@@ -57,7 +58,7 @@ registry AS (
 ),
 cohort_branch AS (
     SELECT s.enrollment
-    FROM {curated}.clinical_studies_main s
+    FROM {studies} s
     LEFT SEMI JOIN (SELECT DISTINCT sponsor FROM {curated}.cohort_trials WHERE sponsor IS NOT NULL) k
         ON s.lead_sponsor_agency = k.sponsor
     WHERE s.enrollment <= 75000
@@ -73,7 +74,7 @@ FROM cohort_branch
 STATUS = """
 WITH counts AS (
     SELECT s.overall_status, count(*) AS registry, count(k.nct_number) AS cohort
-    FROM {curated}.clinical_studies_main s
+    FROM {studies} s
     LEFT JOIN {curated}.cohort_trials k ON s.nct_number = k.nct_number
     GROUP BY s.overall_status
 ),
@@ -96,7 +97,7 @@ CONDITIONS = """
 WITH counts AS (
     SELECT condition, sum(registry) AS registry, sum(cohort) AS cohort
     FROM (
-        SELECT condition, 1 AS registry, 0 AS cohort FROM {curated}.clinical_studies_main
+        SELECT condition, 1 AS registry, 0 AS cohort FROM {studies}
         UNION ALL
         SELECT condition, 0, 1 FROM {curated}.cohort_trials
     )
@@ -131,8 +132,10 @@ VIEWS = {
 
 
 def view_sql(name: str, warehouse: Warehouse) -> str:
+    """The view's query; studies come from their merged table, which includes batches merged since it was written."""
     template, _ = VIEWS[name]
-    return template.format(curated=f"`{warehouse.database('curated')}`")
+    studies = MergedTable(warehouse, "clinical_studies_main").current
+    return template.format(curated=f"`{warehouse.database('curated')}`", studies=studies)
 
 
 def publish_view(warehouse: Warehouse, name: str) -> DataFrame:
