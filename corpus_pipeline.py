@@ -12,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialspark.llm import jobs
-from trialspark.llm.language_id import UNDETERMINED, identify_language
-from trialspark.llm.packing import pack_pieces, token_pieces
+from trialspark.llm.language_id import UNDETERMINED, identify_language, language_familiarity
+from trialspark.llm.packing import pack_pieces, packing_groups, token_pieces
 from trialspark.llm.quality import quality_score
 from trialspark.llm.repeated_passages import drop_repeated_passages
 from trialspark.llm.simhash import drop_near_duplicates
 from trialspark.session import work_root
 
+#: Least share of a text's 3-grams that its language's learning texts must have had; texts in a learned language have nearly all.
+FAMILIAR = 0.75
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier, learned from the folder's labels, scores 0.5 or more."""
@@ -28,10 +31,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages that the corpus is labelled with."""
+    """Documents with letters whose text is in one of the languages that the corpus is labelled with."""
     jobs.small_batches(spark)
-    found = identify_language(F.col("text"), jobs.language_model(docs))
-    return docs.withColumn("_found", found).where((F.col("_found.language") != UNDETERMINED) & (F.col("_found.score") >= 0.5)).drop("_found")
+    model = jobs.language_model(docs)
+    language = identify_language(F.col("text"), model).language
+    return docs.where((language != UNDETERMINED) & (language_familiarity(F.col("text"), model) >= FAMILIAR))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +54,7 @@ def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Token ids of all documents, placed in sequences of 1024 tokens."""
     jobs.small_batches(spark)
     pieces = token_pieces(docs, jobs.tokenizer_file(), capacity=1024)
-    return pack_pieces(pieces, docs.count() // jobs.DOCUMENTS_PER_GROUP + 1)
+    return pack_pieces(pieces, packing_groups(docs))
 
 
 STAGES = [

@@ -76,7 +76,30 @@ def test_near_duplicates_of_an_empty_table_and_repeated_or_null_keys(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     rows = spark.createDataFrame([(1, "a b c d"), (1, "a b c d"), (None, "a b c d"), (None, "x y z")], "doc_id long, text string")
     assert near_duplicates(rows).count() == 4
-    assert Counter(r["doc_id"] for r in drop_near_duplicates(rows).collect()) == Counter([1, None])
+    assert Counter(map(tuple, drop_near_duplicates(rows).collect())) == Counter([(1, "a b c d"), (None, "x y z")])
+
+
+def test_unrelated_texts_stay_whatever_their_keys(spark):
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(VOCABULARY, k=120)) for _ in range(4)]
+    rows = [(None, texts[0], 1), (None, texts[1], 2), (7, texts[2], 3), (7, texts[3], 4), (9, texts[3] + " end", 5)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, row int")
+    assert {r["text"] for r in drop_near_duplicates(table).collect()} == set(texts)
+    assert Counter(map(tuple, drop_repeated_passages(table.where("row < 5")).collect())) == Counter(rows[:4])
+
+
+def test_passages_of_rows_that_share_a_key_are_cut_from_their_own_text(spark):
+    rng = random.Random(5)
+    passage = " ".join(rng.choices(VOCABULARY, k=60))
+    own = [" ".join(rng.choices(VOCABULARY, k=n)) for n in (30, 400, 5)]
+    rows = [(1, f"{own[0]} {passage}", 0), (2, f"{own[1]} {passage}", 0), (2, own[2], 0), (None, f"{own[2]} {passage}", 0)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, cuts int").withColumns({"left": F.lit(1), "row": F.lit(2)})
+    left = drop_repeated_passages(table)
+    assert left.columns == table.columns
+    kept = [(r["doc_id"], r["text"].split()) for r in left.collect()]
+    words = [(i, own_words.split()) for i, own_words in ((1, own[0]), (2, own[1]), (2, own[2]), (None, own[2]))]
+    assert sum(len(t) for _, t in kept) == sum(len(t) for _, t in words) + 60
+    assert sorted(kept, key=str)[0][0] in (1, None) and len(kept) == 4
 
 
 def _passages(seed: int) -> list[str]:

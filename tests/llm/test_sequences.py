@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from trialspark.llm.packing import pack_pieces, sum_of_squares_places, token_pieces
+from trialspark.llm.packing import pack_pieces, packing_groups, sum_of_squares_places, token_pieces, word_tokens
 from trialspark.llm.segmentation import decode_pieces, pieces_of, sample_segmentations, sampled_encodings
 
 TEXTS = [None, "", " ", "a", "  two  spaces ", "line\n\n next\t<|endoftext|> é漢字 😀 ▁ 12's", "word " * 3000, "it's " + "x" * 5000]
@@ -88,3 +88,18 @@ def test_draws_follow_the_probabilities_without_replacement():
         assert order[0].count(way) / n == pytest.approx(chance[way], abs=0.015)
         assert order[1].count(way) / n == pytest.approx(second, abs=0.015)
         assert weight[way] == pytest.approx(chance[way], abs=0.03)
+
+
+def test_long_blanks_have_the_tokenizers_ids():
+    path = _file("byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        tokens = word_tokens(file.read())
+    texts = ["\n" * 1_300_000 + "end", "a" + " " * 60_000 + "b  c", "x" + "\r\n" * 30_000, "\u3000" * 50_001 + "1" + "\t" * 50_001 + " !"]
+    for text, wanted in zip(texts, Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(tokens.ids(text), np.uint32).tolist() == wanted.ids
+
+
+def test_groups_follow_the_pieces_of_long_documents(spark):
+    rows = spark.createDataFrame([("word " * 80_000,)] * 20 + [(None,), ("",)], "text string")
+    assert packing_groups(rows, pieces=100) == (20 * (400_000 // 4096 + 1) + 2) // 100 + 1
+    assert packing_groups(rows.limit(0)) == 1

@@ -6,7 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from trialspark.llm.language_id import fit_language_model, identify_language
+from trialspark.llm.language_id import fit_language_model, identify_language, language_familiarity
 from trialspark.llm.quality import fit_quality_model, quality_score
 
 WORDS = {
@@ -50,3 +50,16 @@ def test_quality_separates_prose_from_repetition_and_scores_every_row(spark):
 def test_quality_without_labels_is_undecided(spark):
     model = fit_quality_model(spark.createDataFrame([], "doc_id long, text string, quality int"))
     assert spark.createDataFrame([("a b",)], "text string").select(quality_score(F.col("text"), model)).collect()[0][0] == 0.5
+
+
+def test_texts_in_other_languages_look_unfamiliar(spark):
+    # Sentences made up for the test; the model sees only English and German ones.
+    english = ["the river runs past the old mill and the garden", "a child reads the letter near the open window"]
+    german = ["der fluss fliesst an der alten muehle vorbei", "ein kind liest den brief am offenen fenster"]
+    rows = [(i, texts[i % 2], name) for i in range(40) for texts, name in ((english, "en"), (german, "de"))]
+    model = fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = [english[0], "the old garden runs past the window", "rzeka plynie obok starego mlyna", "Σε ένα χωριό", None, "", "12 34", "x " * 50_000]
+    found = spark.createDataFrame(list(enumerate(texts)), "n int, text string").select("n", language_familiarity(F.col("text"), model).alias("share"))
+    share = dict(map(tuple, found.collect()))
+    assert share[0] == 1 and share[1] > 0.75
+    assert max(share[i] for i in range(2, 8)) < 0.5

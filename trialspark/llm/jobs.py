@@ -17,7 +17,7 @@ from trialspark.llm.graph_search import nearest_neighbours
 from trialspark.llm.language_id import fit_language_model, identify_language
 from trialspark.llm.manifest import folded_root, row_digest, with_witnesses, witness_digest
 from trialspark.llm.minhash_forest import near_duplicate_sets
-from trialspark.llm.packing import pack_pieces, token_pieces
+from trialspark.llm.packing import pack_pieces, packing_groups, token_pieces
 from trialspark.llm.quality import bounded_sample, fit_quality_model, quality_score
 from trialspark.llm.repeated_passages import repeated_spans
 from trialspark.llm.segmentation import sampled_encodings
@@ -29,7 +29,6 @@ from trialspark.llm.whitening import fit_whitening, identity_error, whitened
 QUALITY_SAMPLE = 4000
 TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
-DOCUMENTS_PER_GROUP = 4000
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -109,7 +108,7 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents")
     pieces = token_pieces(documents, tokenizer_file(), capacity=1024)
     pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack_pieces(pieces, documents.count() // DOCUMENTS_PER_GROUP + 1)
+    return pack_pieces(pieces, packing_groups(documents))
 
 
 #: Sites whose pages are blocked or allowed; the longest rule that fits decides.

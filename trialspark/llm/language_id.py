@@ -55,6 +55,17 @@ class LanguageModel:
             scores += np.where(found > 0, odds.max(axis=1) / odds.sum(axis=1), 0.0).tolist()
         return pd.DataFrame({"language": pd.Series(names, dtype=object), "score": pd.Series(scores, dtype=float)})
 
+    def familiar(self, texts: pd.Series) -> pd.Series:
+        """Share of each text's 3-grams that the learning texts of its best known language had; 0 without letters."""
+        known = self.log_prob > self.log_prob.min(axis=0)
+        shares = [np.zeros(0)]
+        for run in text_batches(texts.tolist()):
+            grams, starts, found = _gram_buckets(run, len(self.log_prob))
+            longest = known[grams[-1]]
+            sizes = np.diff(np.append(starts, len(longest)))
+            shares.append(np.where(found > 0, np.add.reduceat(longest, starts, axis=0, dtype=np.int64).max(axis=1) / sizes, 0.0))
+        return pd.Series(np.concatenate(shares))
+
 
 def fit_language_model(
     labelled: DataFrame,
@@ -102,3 +113,12 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     with score 0.
     """
     return F.pandas_udf(model.predict, "language string, score double")(text)
+
+
+def language_familiarity(text: Column, model: LanguageModel) -> Column:
+    """How much of a text looks like some learned language, from 0 to 1.
+
+    The score of :func:`identify_language` only weighs the learned languages
+    against each other; this tells texts in other languages apart.
+    """
+    return F.pandas_udf(model.familiar, "double")(text)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.functions.joins import join_hot_keys
+from trialspark.llm.columns import free_names
 from trialspark.session import ensure_checkpoint_dir
 
 #: Statements by which files refer to common licences, by SPDX identifier.
@@ -155,10 +156,13 @@ def scan_licenses(
     depths = F.sequence(F.lit(0), F.size(parts))
     above = folders.select("folder", F.explode(F.transform(depths, lambda n: F.struct(n.alias("depth"), F.concat_ws("/", F.slice(parts, 1, n)).alias("above")))).alias("up"))
     nearest = above.select("folder", "up.*").join(granted, "above").groupBy("folder").agg(F.max_by("grant", "depth").alias("_grant"))
-    own = stated.select(F.col("path").alias("_path"), F.struct("similarity", "license", "path").alias("_own"))
-    named = files.drop("license", "similarity", "license_path").withColumns({"_path": F.col(path), "folder_": _folder(F.col(path))})
-    joined = join_hot_keys(named, own, "_path", "left")
-    joined = join_hot_keys(joined, nearest.withColumnRenamed("folder", "folder_"), "folder_", "left")
-    chosen = F.coalesce("_own", "_grant")
+    kept = files.drop("license", "similarity", "license_path")
+    place, folder, own, grant = free_names(kept, "place", "folder", "own", "grant")
+    stated = stated.select(F.col("path").alias(place), F.struct("similarity", "license", "path").alias(own))
+    nearest = nearest.select(F.col("folder").alias(folder), F.col("_grant").alias(grant))
+    # Rows are dealt by their paths alone, so that texts stay out of the joins unless the caller wants them back.
+    joined = join_hot_keys(kept.withColumns({place: F.col(path), folder: _folder(F.col(path))}), stated, place, "left", deal_by=[place])
+    joined = join_hot_keys(joined, nearest, folder, "left", deal_by=[place])
+    chosen = F.coalesce(own, grant)
     found = {"license": chosen["license"], "similarity": chosen["similarity"], "license_path": chosen["path"]}
-    return joined.withColumns(found).drop("_path", "folder_", "_own", "_grant")
+    return joined.withColumns(found).drop(place, folder, own, grant)

@@ -11,6 +11,7 @@ of all sizes stay on offer, so that later pieces find one that fits.
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,8 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from trialspark.llm.columns import free_names
+
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 250_000
+# Runs of white space (as Unicode defines it) that are too long for the pattern, which looks ahead from each character.
+LONG_BLANK = 50_000
+BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_BLANK)
 
 
 def vocabulary(tokenizer: str) -> tuple[dict[bytes, int], dict[str, int]]:
@@ -50,9 +56,18 @@ class WordTokens(dict):
     def __init__(self, ranks: dict[bytes, int], special: dict[str, int]) -> None:
         super().__init__()
         self.encoding = tiktoken.Encoding("words", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.whole = tiktoken.Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
+        found, done = array("I"), 0
+        for blank in BLANK.finditer(text) if len(text) > LONG_BLANK else ():
+            # Such a run is one token's text, but for its last character where a word follows.
+            end = blank.end() - (blank.end() < len(text))
+            found.extend(self.encoding.encode(text[done : blank.start()], allowed_special="all"))
+            found.extend(self.whole.encode_ordinary(text[blank.start() : end]))
+            done = end
+        found.extend(self.encoding.encode(text[done:], allowed_special="all"))
+        return found.tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
@@ -140,12 +155,20 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = 1024) -> DataFra
     groups of some thousand rows.  Sequences have no gaps before their end.
     """
 
+    (group,) = free_names(pieces, "group")
+
     def place(name: tuple, frame: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = sum_of_squares_places(frame["length"].to_numpy(), capacity)
-        frame = frame.drop(columns="_group")
+        frame = frame.drop(columns=group)
         return frame.assign(sequence_id=(int(name[0]) << 40) + sequence, offset=offset)
 
     schema = StructType([*pieces.schema.fields]).add("sequence_id", LongType()).add("offset", LongType())
     plain = [c for c, kind in pieces.dtypes if kind != "binary"]
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*plain), F.lit(max(1, groups)).cast("long")))
-    return dealt.groupBy("_group").applyInPandas(place, schema)
+    dealt = pieces.withColumn(group, F.pmod(F.xxhash64(*plain), F.lit(max(1, groups)).cast("long")))
+    return dealt.groupBy(group).applyInPandas(place, schema)
+
+
+def packing_groups(documents: DataFrame, text: str = "text", capacity: int = 1024, pieces: int = 4000) -> int:
+    """How many groups hold about ``pieces`` each, at the four bytes that a token of prose has; at most four times as many."""
+    expected = F.sum(F.floor(F.coalesce(F.octet_length(text), F.lit(0)) / F.lit(4 * capacity)) + 1)
+    return (documents.agg(expected).first()[0] or 0) // pieces + 1

@@ -24,6 +24,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trialspark.llm.columns import free_names
 from trialspark.llm.text_features import code_points, text_batches, word_hashes
 from trialspark.session import ensure_checkpoint_dir
 
@@ -67,6 +68,13 @@ def _anchored_windows(texts: list[str], least: int) -> tuple[np.ndarray, np.ndar
     return owner[begin], grams[anchor[runs]].view(np.int64), begin - first[owner[begin]], np.append(runs, len(at)), _window_hashes(words, least)[at]
 
 
+def _numbers(keys: pa.Array) -> np.ndarray:
+    """A number for each key, the same for equal ones; a key may be a struct."""
+    if pa.types.is_struct(keys.type):
+        return np.unique(np.stack([_numbers(part) for part in keys.flatten()]), axis=1, return_inverse=True)[1].ravel()
+    return keys.dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+
 def _compared(batch: pa.RecordBatch, least: int) -> Iterator[pa.RecordBatch]:
     """Spans of windows that repeat in a batch sorted by anchor, and windows that have to be compared with other batches."""
     keys, anchor = batch.column("key"), batch.column("anchor").to_numpy()
@@ -76,7 +84,7 @@ def _compared(batch: pa.RecordBatch, least: int) -> Iterator[pa.RecordBatch]:
     start = batch.column("start").to_numpy()[row] + np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row]
     _, origin, kind, count = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
     origin, repeated = origin[kind], count[kind] > 1
-    names = keys.dictionary_encode(null_encoding="encode").indices.to_numpy()[row]
+    names = _numbers(keys)[row]
     first = (names == names[origin]) & (start < start[origin] + least)
     at_edge = ((anchor == anchor[0]) | (anchor == anchor[-1]))[row] & first
 
@@ -164,15 +172,19 @@ def drop_repeated_passages(documents: DataFrame, text: str = "text", key: str =
     """``documents`` with every repeated passage left only where it occurs first.
 
     Rows whose words all repeat elsewhere go; all other rows and columns stay.
+    Rows are told apart by key and text, so keys may repeat or be null; copies
+    of both are one row here, and stay or go together.
     """
-    spans = repeated_spans(documents, text, key, least).where(~F.col("first"))
-    cuts = spans.groupBy(F.col(key).alias("_key")).agg(F.collect_list(F.struct("start", "end")).alias("_cuts"))
+    row, cuts, left = free_names(documents, "row", "cuts", "left")
+    told = documents.withColumn(row, F.struct(F.col(key), F.xxhash64(F.coalesce(text, F.lit("")))))
+    spans = repeated_spans(told, text, row, least).where(~F.col("first"))
+    found = spans.groupBy(row).agg(F.collect_set(F.struct("start", "end")).alias(cuts))
 
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         pairs = ([(s["start"], s["end"]) for s in found] for found in spans)
         return pd.Series([_without(t, found) for t, found in zip(texts, pairs, strict=True)], dtype=object)
 
-    joined = documents.join(cuts, documents[key] == cuts["_key"], "left")
-    shorter = F.when(F.col("_cuts").isNotNull(), F.pandas_udf(cut, "string")(F.coalesce(text, F.lit("")), F.coalesce("_cuts", F.array())))
-    left = joined.withColumn("_left", F.coalesce(shorter, text)).where(F.col("_cuts").isNull() | F.col("_left").rlike("[^\\x00-\\x20]"))
-    return left.withColumn(text, F.col("_left")).select(documents.columns)
+    joined = told.join(found, row, "left")
+    shorter = F.when(F.col(cuts).isNotNull(), F.pandas_udf(cut, "string")(F.coalesce(text, F.lit("")), F.coalesce(cuts, F.array())))
+    kept = joined.withColumn(left, F.coalesce(shorter, text)).where(F.col(cuts).isNull() | F.col(left).rlike("[^\\x00-\\x20]"))
+    return kept.withColumn(text, F.col(left)).select(documents.columns)

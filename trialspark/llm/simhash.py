@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trialspark.functions.joins import join_hot_keys
+from trialspark.llm.columns import free_names
 from trialspark.llm.text_features import text_batches
 from trialspark.operators.components import linked_components
 from trialspark.session import ensure_checkpoint_dir
@@ -131,7 +132,13 @@ def near_duplicates(
 def drop_near_duplicates(
     documents: DataFrame, text: str = "text", key: str = "doc_id", shingle: int = 3, distance: int = 2
 ) -> DataFrame:
-    """The row with the smallest key of each group of near-duplicates; rows that repeat that key count once."""
-    found = near_duplicates(documents, text, key, shingle, distance)
-    kept = found.where(F.col(key).eqNullSafe(F.col("component"))).select(F.col(key).alias("_kept")).distinct()
-    return documents.join(kept, documents[key].eqNullSafe(kept["_kept"]), "left_semi").dropDuplicates([key])
+    """One row of each group of near-duplicates, the one with the smallest key; nulls come last.
+
+    Rows are told apart by key and text, so unrelated texts all stay, whatever
+    keys they share or lack; rows that repeat both are copies of one.
+    """
+    (row,) = free_names(documents, "row")
+    told = documents.withColumn(row, F.struct(F.col(key).isNull(), F.col(key), F.xxhash64(F.coalesce(text, F.lit("")))))
+    found = near_duplicates(told, text, row, shingle, distance)
+    kept = found.where(F.col(row) == F.col("component")).select(row).distinct()
+    return told.join(kept, row, "left_semi").dropDuplicates([row]).select(documents.columns)

@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trialspark.llm.columns import free_names
+
 ALLOW, BLOCK = "allow", "block"
 TOKEN = re.compile(r"[a-z0-9]+")
 
@@ -78,8 +80,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", fal
     ``pages`` with these names are replaced.
     """
     host, path = host_and_path(F.col(url))
-    parts = pages.withColumns({"host": host, "path": path}).withColumn("_place", F.concat("host", "path"))
-    counts = token_counts(parts, "_place", rules)
+    place, judged = free_names(pages, "place", "judged")
+    parts = pages.withColumns({"host": host, "path": path}).withColumn(place, F.concat("host", "path"))
+    counts = token_counts(parts, place, rules)
     filed = defaultdict(list)
     for rule in rules:
         filed[min(rule.tokens(), key=lambda t: (counts.get(t, 0), t), default="")].append((rule, rule.regex()))
@@ -94,5 +97,5 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], url: str = "url", fal
             rows.append((best.text, best.verdict, None) if best and best.site else (None, best.verdict, best.text) if best else (None, fallback, None))
         return pd.DataFrame(rows, columns=["rule", "verdict", "pattern"])
 
-    judged = parts.withColumn("_judged", F.pandas_udf(judge, "rule string, verdict string, pattern string")("_place"))
-    return judged.withColumns({c: F.col(f"_judged.{c}") for c in ("rule", "verdict", "pattern")}).drop("_place", "_judged")
+    found = parts.withColumn(judged, F.pandas_udf(judge, "rule string, verdict string, pattern string")(place))
+    return found.withColumns({c: F.col(judged)[c] for c in ("rule", "verdict", "pattern")}).drop(place, judged)
