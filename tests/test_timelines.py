@@ -63,3 +63,21 @@ def test_a_removed_country_must_stand_alone_in_its_list(spark):
     rows = [("N2", "United Kingdom", 2), ("N1", "France, United Kingdom", 1), (None, "United Kingdom", 4), ("N3", "united kingdom", 3)]
     removed = spark.createDataFrame(rows, "nct_number string, country string, serialid bigint")
     assert [r.serialid for r in previews.preview_removed_country(removed).collect()] == [4, 2]
+
+
+def test_a_study_counts_once_in_each_subtotal(spark):
+    sites = [("N1", "US", "Ohio", "Troy"), ("N1", "US", "Ohio", "Troy"), ("N1", "US", "Iowa", "Troy"), ("N2", "US", None, None), (None, "US", "Ohio", "Troy")]
+    got = track_records.site_subtotals(spark.createDataFrame(sites, "nct_number string, facility_country string, facility_state string, facility_city string"))
+    assert _rows(got) == {
+        ("all", None, None, None, 2, 5), ("country", "US", None, None, 2, 5),
+        ("state", "US", "Ohio", None, 1, 3), ("state", "US", "Iowa", None, 1, 1), ("state", "US", None, None, 1, 1),
+        ("city", "US", "Ohio", "Troy", 1, 3), ("city", "US", "Iowa", "Troy", 1, 1), ("city", "US", None, None, 1, 1),
+    }
+
+
+def test_a_sponsors_record_holds_only_what_ended_before(spark):
+    runs = [("N1", "A", "Completed", 0, 10), ("N2", "A", "Terminated", 10, 20), ("N3", "A", "Recruiting", 11, 12), ("N4", "A", "Completed", 50, 40), ("N5", "A", None, 50, None), ("N6", None, "Completed", 5, 6), ("N7", "B", "Completed", None, 1), ("N8", "B", None, 2, None)]
+    rows = [(k, a, s, *[None if d is None else _day(d) for d in days]) for k, a, s, *days in runs]
+    studies = spark.createDataFrame(rows, "nct_number string, lead_sponsor_agency string, overall_status string, start_date date, completion_date date")
+    got = {r.nct_number: (r.completed, r.terminated, r.completed_share) for r in track_records.sponsor_record_at_start(studies).collect()}
+    assert got == {"N1": (0, 0, None), "N2": (0, 0, None), "N3": (1, 0, 1.0), "N4": (2, 1, 2 / 3), "N5": (2, 1, 2 / 3), "N8": (1, 0, 1.0)}

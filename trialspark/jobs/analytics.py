@@ -153,6 +153,16 @@ def research_gaps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def site_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Studies and site records per city, state and country and overall, each study once a row."""
+    return track_records.site_subtotals(staged(spark, folder, "locations"))
+
+
+def sponsor_record_at_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Each study with the studies that its lead sponsor had completed and terminated when it started."""
+    return track_records.sponsor_record_at_start(curated(spark, folder, STUDIES))
+
+
 def time_to_termination(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated share of studies that escape termination up to each day after the start, per phase."""
     return timelines.time_to_termination(curated(spark, folder, STUDIES))

@@ -171,3 +171,53 @@ def research_gaps(studies: DataFrame, interventions: DataFrame, cohort: DataFram
         F.sum("drugs").alias("completed_drug_studies"),
         F.max("latest").alias("latest_start"),
     )
+
+
+#: Columns of a place from the widest to the narrowest, and what a subtotal over each is called.
+PLACE_LEVELS = {"country": "facility_country", "state": "facility_state", "city": "facility_city"}
+
+
+def site_subtotals(locations: DataFrame) -> DataFrame:
+    """Studies and site records per city, state and country and overall, in one result.
+
+    ``level`` says what a row adds up; narrower columns are null in it.  A study
+    counts once in each row, though it has sites in many cities of a country, so
+    subtotals are not sums of the rows below.  All levels come from one grouping
+    of staged sites by place and study.  Sites without a registry number count
+    as site records only.
+    """
+    columns = list(PLACE_LEVELS.values())
+    per_place = locations.groupBy(KEY, *columns).agg(F.count("*").alias("sites"))
+
+    def up_to(depth: int) -> Column:
+        kept = [F.col(c) if i < depth else F.lit(None).cast("string") for i, c in enumerate(columns)]
+        return F.struct(F.lit(["all", *PLACE_LEVELS][depth]).alias("level"), *[k.alias(c) for k, c in zip(kept, columns, strict=True)])
+
+    levels = F.inline(F.array(*[up_to(depth) for depth in range(len(columns) + 1)]))
+    per_study = per_place.select(KEY, "sites", levels).groupBy("level", *columns, KEY).agg(F.sum("sites").alias("sites"))
+    return per_study.groupBy("level", *columns).agg(F.count(KEY).alias("studies"), F.sum("sites").alias("sites"))
+
+
+def sponsor_record_at_start(studies: DataFrame) -> DataFrame:
+    """What each curated study's lead sponsor had behind it on the day the study started.
+
+    ``completed`` and ``terminated`` count the sponsor's studies of that status
+    with an earlier completion date.  Ends are added up per sponsor and day, and
+    a start reads the sum of the days before it, so a sponsor's studies are never
+    compared with each other.  Studies without a sponsor or start date are left out.
+    """
+    ends = studies.where(_ended("Completed") | _ended("Terminated")).select(
+        "lead_sponsor_agency", F.col("completion_date").alias("day"), _ended("Completed").cast("long").alias("completed"), _ended("Terminated").cast("long").alias("terminated")
+    )
+    started = studies.where("lead_sponsor_agency IS NOT NULL AND start_date IS NOT NULL")
+    starts = started.select("lead_sponsor_agency", F.col("start_date").alias("day"), F.lit(0).alias("completed"), F.lit(0).alias("terminated"))
+    per_day = ends.unionByName(starts).where("day IS NOT NULL").groupBy("lead_sponsor_agency", "day")
+    per_day = per_day.agg(F.sum("completed").alias("completed"), F.sum("terminated").alias("terminated"))
+    before = Window.partitionBy("lead_sponsor_agency").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    record = per_day.select(
+        F.struct("lead_sponsor_agency", "day").alias("start"),
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(c) for c in ("completed", "terminated")],
+    )
+    asked = started.select(KEY, "lead_sponsor_agency", "start_date", "overall_status", F.struct("lead_sponsor_agency", F.col("start_date").alias("day")).alias("start"))
+    found = asked.join(record, "start").drop("start")
+    return found.withColumn("completed_share", _completed_share())
