@@ -166,6 +166,33 @@ def test_passages_are_found_though_they_end_in_a_line_of_many_texts(spark):
     assert spans == {(i, 10, 70, i % 2 == 0) for i in range(80)}
 
 
+@pytest.mark.parametrize(("least", "batch"), [(8, 50), (12, 9), (12, 10000)])
+def test_spans_of_texts_from_few_words_match_a_comparison_of_all_runs(spark, least, batch):
+    rng = random.Random(least + batch)
+    lines = [rng.choices("abc", k=rng.randint(3, 15)) for _ in range(12)]
+    texts = [[w for line in rng.choices(lines, k=rng.randint(0, 9)) for w in line] for _ in range(60)]
+    origin, count = {}, Counter()
+    for d, words in enumerate(texts):
+        for i in range(len(words) - least + 1):
+            origin.setdefault(tuple(words[i : i + least]), (d, i))
+            count[tuple(words[i : i + least])] += 1
+    expected = set()
+    for d, words in enumerate(texts):
+        for i in range(len(words) - least + 1):
+            run = tuple(words[i : i + least])
+            first = origin[run][0] == d and i < origin[run][1] + least
+            expected |= {(d, first, j) for j in range(i, i + least) if count[run] > 1}
+    rows = spark.createDataFrame([(d, " ".join(words)) for d, words in enumerate(texts)], "doc_id long, text string").repartition(4)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(batch))
+    try:
+        spans = repeated_spans(rows, least=least).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert {(s["doc_id"], s["first"], j) for s in spans for j in range(s["start"], s["end"])} == expected
+
+
 @pytest.mark.parametrize("batch", [7, 10000])
 def test_a_passage_of_many_texts_stays_in_one(spark, batch):
     rng = random.Random(10)
