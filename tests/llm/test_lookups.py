@@ -108,7 +108,7 @@ def _usable(values: list) -> dict[int, np.ndarray]:
 def test_inner_products_equal_brute_force_with_ties(spark):
     values = _odd_vectors(700)
     table = _vectors(spark, values)
-    found = top_inner_products(table, table.where("vec_id % 20 = 0"), k=20, candidates_per_shard=150, queries_per_block=9)
+    found = top_inner_products(table, table.where("vec_id % 20 = 0"), k=20, candidates_per_shard=150, queries_per_copy=9)
     got = {(r["query_id"], r["rank"]): (r["vec_id"], r["score"]) for r in found.collect()}
     whole = {i: np.floor(64 * v).astype(int) for i, v in _usable(values).items()}
     expected = {}
@@ -140,3 +140,21 @@ def test_searches_of_few_or_no_vectors(spark):
     for search in (top_inner_products, nearest_neighbours):
         assert [r["vec_id"] for r in search(few, few.where("vec_id = 0")).orderBy("rank").collect()] == [1, 2]
         assert search(few.limit(0), few).count() == search(few, few.where(F.lit(False))).count() == 0
+
+
+def test_searches_are_the_same_in_small_batches_and_with_vectors_of_other_lengths(spark):
+    rng = np.random.default_rng(5)
+    table = _vectors(spark, [rng.integers(-9, 9, 3 + i % 2).astype(float).tolist() for i in range(200)])
+    asked = table.where("vec_id % 20 = 0")
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    for search in (top_inner_products, nearest_neighbours):
+        found = []
+        for batch in ("7", "10000"):
+            spark.conf.set(setting, batch)
+            try:
+                found.append(sorted((r["query_id"], r["rank"], r["score"]) for r in search(table, asked, k=5, candidates_per_shard=90).collect()))
+            finally:
+                spark.conf.set(setting, before)
+        assert len(found[0]) == 50
+        assert np.allclose(found[0], found[1], atol=1e-12)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialspark.llm.vector_shards import in_parts, matrix, search_all, usable_vectors
+from trialspark.llm.vector_shards import QUERIES_PER_COPY, Search, in_parts, matrix, same_width, search_all, usable_vectors
 
 BLOCK = 64
 PIVOTS = 64
@@ -65,7 +65,7 @@ def top_inner_products(
     scale: int = 64,
     k: int = 20,
     candidates_per_shard: int = 8192,
-    queries_per_block: int = 2048,
+    queries_per_copy: int = QUERIES_PER_COPY,
 ) -> DataFrame:
     """The ``k`` rows of ``table`` with the largest integer inner product for each row of ``queries``.
 
@@ -80,17 +80,20 @@ def top_inner_products(
         scaled = F.transform("vector", lambda x: F.floor(x * scale).cast("double"))
         return usable_vectors(rows, key, vector).withColumn("vector", scaled)
 
-    def search(shard: pd.DataFrame, block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def index(shard: pd.DataFrame) -> Search:
         held, ids = matrix(shard["vector"]), shard["id"].to_numpy()
-        asked, names = matrix(block["vector"], held.shape[1]), block["id"].to_numpy()
-        held = np.pad(held, ((0, 0), (0, asked.shape[1] - held.shape[1])))
-        found = []
-        for at in range(0, len(asked), QUERIES_AT_ONCE):
-            part = slice(at, at + QUERIES_AT_ONCE)
-            rows, scores = best_products(held, ids, asked[part], names[part], k)
-            there = rows >= 0
-            found.append((np.repeat(names[part], there.sum(axis=1)), ids[rows[there]], scores[there].astype(np.int64)))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+        def search(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            (candidates, asked), names = same_width(held, matrix(block["vector"])), block["id"].to_numpy()
+            found = []
+            for at in range(0, len(asked), QUERIES_AT_ONCE):
+                part = slice(at, at + QUERIES_AT_ONCE)
+                rows, scores = best_products(candidates, ids, asked[part], names[part], k)
+                there = rows >= 0
+                found.append((np.repeat(names[part], there.sum(axis=1)), ids[rows[there]], scores[there].astype(np.int64)))
+            return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+        return search
 
     shards, count = in_parts(weights(table), candidates_per_shard, "shard")
-    return search_all(shards, count, weights(queries), search, k, "long", queries_per_block)
+    return search_all(shards, count, weights(queries), index, k, "long", queries_per_copy)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialspark.llm.vector_shards import in_parts, matrix, search_all, usable_vectors
+from trialspark.llm.vector_shards import QUERIES_PER_COPY, Search, in_parts, matrix, same_width, search_all, usable_vectors
 from trialspark.session import ensure_checkpoint_dir
 
 DEGREE = 32
@@ -119,7 +119,7 @@ def nearest_neighbours(
     vector: str = "embedding",
     k: int = 5,
     candidates_per_shard: int = 4096,
-    queries_per_block: int = 2048,
+    queries_per_copy: int = QUERIES_PER_COPY,
 ) -> DataFrame:
     """About the ``k`` rows of ``table`` with the largest cosine for each row of ``queries``.
 
@@ -132,30 +132,33 @@ def nearest_neighbours(
     ensure_checkpoint_dir(table.sparkSession)
     usable = [usable_vectors(rows, key, vector).where(F.exists("vector", lambda x: x != 0)) for rows in (table, queries)]
 
-    def index(shard: pd.DataFrame) -> pd.DataFrame:
+    def with_graph(shard: pd.DataFrame) -> pd.DataFrame:
         graph, entry = build_graph(_units(matrix(shard["vector"])).astype(np.float32))
         return shard.assign(place=np.arange(len(shard)), entry=entry, near=list(graph))
 
     schema = "id long, vector array<double>, shard long, place int, entry int, near array<int>"
     dealt, count = in_parts(usable[0], candidates_per_shard, "shard")
-    shards = dealt.groupBy("shard").applyInPandas(index, schema).checkpoint()
+    shards = dealt.groupBy("shard").applyInPandas(with_graph, schema).checkpoint()
 
-    def search(shard: pd.DataFrame, block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def index(shard: pd.DataFrame) -> Search:
         shard = shard.sort_values("place")
-        width = max(len(v) for rows in (shard, block) for v in rows["vector"])
-        held, asked = _units(matrix(shard["vector"], width)), _units(matrix(block["vector"], width))
-        graph, short = np.stack(shard["near"].to_numpy()), held.astype(np.float32)
-        ids, names = shard["id"].to_numpy(), block["id"].to_numpy()
-        found = []
-        for at in range(0, len(asked), AT_ONCE):
-            part = slice(at, at + AT_ONCE)
-            rows = beam_search(graph, short, shard["entry"].iloc[0], asked[part].astype(np.float32), QUERY_BEAM)
-            score = np.matmul(held[rows], asked[part][:, :, None])[:, :, 0]
-            score[(rows < 0) | (ids[rows] == names[part][:, None])] = -np.inf
-            best = np.lexsort((ids[rows], -score), axis=1)[:, :k]
-            rows, score = np.take_along_axis(rows, best, 1), np.take_along_axis(score, best, 1)
-            there = np.isfinite(score)
-            found.append((np.repeat(names[part], there.sum(axis=1)), ids[rows[there]], score[there]))
-        return tuple(map(np.concatenate, zip(*found, strict=True)))
-
-    return search_all(shards, count, usable[1], search, k, "double", queries_per_block)
+        held, ids = _units(matrix(shard["vector"])), shard["id"].to_numpy()
+        graph, entry = np.stack(shard["near"].to_numpy()), int(shard["entry"].iloc[0])
+
+        def search(block: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            (units, asked), names = same_width(held, _units(matrix(block["vector"]))), block["id"].to_numpy()
+            short, found = units.astype(np.float32), []
+            for at in range(0, len(asked), AT_ONCE):
+                part = slice(at, at + AT_ONCE)
+                rows = beam_search(graph, short, entry, asked[part].astype(np.float32), QUERY_BEAM)
+                score = np.matmul(units[rows], asked[part][:, :, None])[:, :, 0]
+                score[(rows < 0) | (ids[rows] == names[part][:, None])] = -np.inf
+                best = np.lexsort((ids[rows], -score), axis=1)[:, :k]
+                rows, score = np.take_along_axis(rows, best, 1), np.take_along_axis(score, best, 1)
+                there = np.isfinite(score)
+                found.append((np.repeat(names[part], there.sum(axis=1)), ids[rows[there]], score[there]))
+            return tuple(map(np.concatenate, zip(*found, strict=True)))
+
+        return search
+
+    return search_all(shards, count, usable[1], index, k, "double", queries_per_copy)

@@ -1,20 +1,24 @@
-"""Searches of many query vectors against a large table, in shards and blocks.
+"""Searches of many query vectors against a large table, shard by shard.
 
-Candidates are dealt into shards and queries into blocks, both of bounded size.
-Each pair of a shard and a block is one task's work and gives the best few
-candidates of the shard for each query; Spark then ranks these over all shards.
+Candidates are dealt into shards of bounded size.  A task holds one shard,
+indexes it once and lets the queries stream past it; each query gets the best
+few candidates of the shard, and Spark then ranks these over all shards.  A
+shard is copied only for every quarter of a million queries, to share their work
+between tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Search = Callable[[pd.DataFrame, pd.DataFrame], tuple[np.ndarray, np.ndarray, np.ndarray]]
+#: Finds the query ids, candidate ids and scores for some queries.
+Search = Callable[[pd.DataFrame], tuple[np.ndarray, np.ndarray, np.ndarray]]
+QUERIES_PER_COPY = 1 << 18
 
 
 def usable_vectors(table: DataFrame, key: str, vector: str) -> DataFrame:
@@ -36,6 +40,12 @@ def matrix(vectors: pd.Series, width: int = 0) -> np.ndarray:
     return out
 
 
+def same_width(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both matrices, the narrower one with zeros added on the right."""
+    width = max(a.shape[1], b.shape[1])
+    return tuple(m if m.shape[1] == width else np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (a, b))
+
+
 def in_parts(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
     """``rows`` with a column ``name`` that deals them evenly into parts of about ``size``, and how many parts."""
     parts = rows.count() // size + 1
@@ -43,28 +53,45 @@ def in_parts(rows: DataFrame, size: int, name: str) -> tuple[DataFrame, int]:
 
 
 def search_all(
-    shards: DataFrame, shard_count: int, queries: DataFrame, search: Search, k: int, score: str, queries_per_block: int
+    shards: DataFrame,
+    shard_count: int,
+    queries: DataFrame,
+    index: Callable[[pd.DataFrame], Search],
+    k: int,
+    score: str,
+    queries_per_copy: int = QUERIES_PER_COPY,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` of the ``k`` best candidates of each query.
 
     ``shards`` has ``id``, ``vector`` and ``shard``, and may have more columns
-    for ``search``, which takes one shard and one block of queries and returns
-    query ids, candidate ids and scores.  ``score`` is the type of a score.
-    Equal scores rank by the smaller candidate id.
+    for ``index``, which takes one shard and returns the function that searches
+    it.  ``score`` is the type of a score.  Equal scores rank by the smaller
+    candidate id.
     """
 
     def each(parts: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long")))
 
-    dealt, block_count = in_parts(queries, queries_per_block, "block")
-    asked, held = dealt.withColumn("shard", each(shard_count)), shards.withColumn("block", each(block_count))
-
-    def run(shard: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        found = search(shard, block) if len(shard) and len(block) else ([], [], [])
-        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found, strict=True)))
-
-    both = held.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
-    near = both.applyInPandas(run, f"query_id long, vec_id long, score {score}")
+    dealt, copies = in_parts(queries, queries_per_copy, "copy")
+    asked = dealt.withColumn("shard", each(shard_count)).withColumn("asked", F.lit(True))
+    held = shards.withColumn("copy", each(copies)).withColumn("asked", F.lit(False))
+    place = ["shard", "copy"]
+    rows = held.unionByName(asked, allowMissingColumns=True).repartition(*place).sortWithinPartitions(*place, "asked")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, parts, search = None, [], None
+        for batch in batches:
+            for name, part in batch.groupby(place):
+                if name != current:
+                    current, parts, search = name, [], None
+                candidates, block = part[~part["asked"]], part[part["asked"]]
+                if len(candidates):
+                    parts.append(candidates)
+                if len(block) and parts:
+                    search = search or index(pd.concat(parts))
+                    yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), search(block), strict=True)))
+
+    near = rows.mapInPandas(run, f"query_id long, vec_id long, score {score}")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
