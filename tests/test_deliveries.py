@@ -101,6 +101,21 @@ def test_checked_and_quarantined_rows_together_are_the_staged_rows(spark, scratc
     assert kept.columns == partners.columns and kept.count() == 2
 
 
+def test_the_registered_numbers_are_not_broadcast_for_every_table(spark, scratch_dir, monkeypatch):
+    plans = []
+    replace = Warehouse.replace
+
+    def record(self, df, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return replace(self, df, *args, **kwargs)
+
+    monkeypatch.setattr(Warehouse, "replace", record)
+    studies = spark.createDataFrame([("N1",)], "nct_number string")
+    partners = _partners(spark, [("N1", "A", None, 1), ("N9", "B", None, 2)])
+    quarantine.quarantine_orphans(_warehouse(spark, scratch_dir, "sorted"), studies, {PARTNERS: partners})
+    assert len(plans) == 2 and all("SortMergeJoin" in plan and "Broadcast" not in plan for plan in plans)
+
+
 def test_a_release_is_never_overwritten(spark, scratch_dir):
     warehouse = _warehouse(spark, scratch_dir, "release")
     extracts = {t: spark.createDataFrame([], staged_schema(t)) for t in STAGED_TABLES}

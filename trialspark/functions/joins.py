@@ -16,10 +16,12 @@ def join_hot_keys(
     """``rows`` joined with ``lookup`` on ``key``, the rows of each key dealt over up to ``splits`` tasks.
 
     ``lookup`` should hold few rows per key, since each is repeated ``splits``
-    times.  Adaptive execution splits a hot key only where both sides are
-    shuffled for the join alone; this works after any plan.  ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``.  The split depends only
-    on a row and its partition, so a task that runs again deals its rows alike.
+    times.  Spark's size estimate leaves the repeats out; give a ``lookup`` that
+    grows with the data the hint ``merge``, or it may be broadcast.  Adaptive
+    execution splits a hot key only where both sides are shuffled for the join
+    alone; this works after any plan.  ``how`` is ``inner``, ``left``,
+    ``left_semi`` or ``left_anti``.  The split depends only on a row and its
+    partition, so a task that runs again deals its rows alike.
     It is taken from all columns, or from those of ``deal_by``: for wide rows name
     a short one that tells them apart, as the others can then be pruned.
     """

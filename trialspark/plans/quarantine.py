@@ -28,7 +28,8 @@ def quarantine_orphans(warehouse: Warehouse, studies: DataFrame, children: Mappi
     ``studies``.  Rows of a table that share a ``serialid`` are copies of one
     record; ``copies`` counts them.
     """
-    known = studies.select(KEY).where(F.col(KEY).isNotNull()).distinct()
+    # Joined by sorting: Spark guesses the size of this narrow list from the files and would broadcast it for each table.
+    known = studies.select(KEY).where(F.col(KEY).isNotNull()).distinct().hint("merge")
 
     def checked(name: str) -> DataFrame:
         rows = children[name]
