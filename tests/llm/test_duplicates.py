@@ -213,3 +213,9 @@ def test_a_text_that_repeats_itself_keeps_its_first_passage(spark):
     rows = spark.createDataFrame([(1, "na " * 5000), (2, "na " * 300 + "end")], "doc_id long, text string")
     left = {r["doc_id"]: r["text"].split() for r in drop_repeated_passages(rows).collect()}
     assert left == {1: ["na"] * 50, 2: ["end"]}
+
+
+def test_repeated_passages_are_cut_once_for_the_filter_and_the_result(spark, capsys):
+    rows = spark.createDataFrame([(1, "a b"), (2, "a b")], "doc_id int, text string")
+    drop_repeated_passages(rows, least=8).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1

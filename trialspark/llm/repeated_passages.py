@@ -240,6 +240,8 @@ def drop_repeated_passages(documents: DataFrame, text: str = "text", key: str =
         return pd.Series([_without(t, found) for t, found in zip(texts, pairs, strict=True)], dtype=object)
 
     joined = told.join(found, row, "left")
-    shorter = F.when(F.col(cuts).isNotNull(), F.pandas_udf(cut, "string")(F.coalesce(text, F.lit("")), F.coalesce(cuts, F.array())))
+    # Spark would cut every text twice, for the filter and for the result, in two Python workers; it never repeats a nondeterministic function.
+    cut_once = F.pandas_udf(cut, "string").asNondeterministic()
+    shorter = F.when(F.col(cuts).isNotNull(), cut_once(F.coalesce(text, F.lit("")), F.coalesce(cuts, F.array())))
     kept = joined.withColumn(left, F.coalesce(shorter, text)).where(F.col(cuts).isNull() | F.col(left).rlike("[^\\x00-\\x20]"))
     return kept.withColumn(text, F.col(left)).select(documents.columns)
