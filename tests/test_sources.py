@@ -7,8 +7,10 @@ from collections import Counter
 
 import pytest
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from trialspark.sources import csv_files
 from trialspark.sources.catalog import Warehouse
 from trialspark.sources.csv_files import load_csv_extract, read_csv_extract, write_csv_extract
 from trialspark.tables import staged_schema
@@ -113,8 +115,6 @@ def test_record_dumps_are_json_lines(spark, scratch_dir):
 
 
 def test_failed_bucketed_write_keeps_the_old_table(spark, scratch_dir):
-    from pyspark.sql import functions as F
-
     warehouse = Warehouse(spark, root=scratch_dir, layers={"curated": "safe_curated"})
     good = spark.createDataFrame([("NCT1", 1)], "nct_number string, serialid bigint")
     warehouse.replace(good, "curated", "t", bucket_by="nct_number")
@@ -139,6 +139,48 @@ def test_csv_columns_are_found_by_header_in_any_order(spark, scratch_dir):
         read_csv_extract(spark, path, SHORT_SCHEMA)
 
 
+@pytest.fixture()
+def tiny_parts(spark, monkeypatch):
+    """Every file is read in parts of 64 bytes, which cut records anywhere."""
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    changed = {"spark.sql.files.maxPartitionBytes": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    yield
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_records_over_many_lines_is_read_by_many_tasks(spark, scratch_dir, tiny_parts, line_end):
+    # Made-up texts: line breaks, quotes and commas, from empty to several parts long.
+    texts = ['a "b",\n\n' * (i % 30) + "é" * (i % 3) for i in range(200)]
+    fields = ['"' + text.replace('"', '""').replace("\n", line_end) + '"' for text in texts]
+    lines = ["nct_number,serialid", *(f"{field},{i}" for i, field in enumerate(fields)), ""]
+    path = os.path.join(scratch_dir, "long.csv")
+    with open(path, "w", encoding="utf-8", newline="") as handle:
+        handle.write(line_end.join(lines))
+    rows = read_csv_extract(spark, path, SHORT_SCHEMA)
+    assert {r.serialid: r.nct_number for r in rows.collect()} == {i: text or None for i, text in enumerate(texts)}
+    tasks = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 200 and len(tasks) > 1
+
+
+def test_files_of_one_folder_with_different_headers_fail_the_read(spark, scratch_dir, tiny_parts):
+    _write(scratch_dir, "a.csv", "nct_number,serialid\nNCT1,1\n")
+    _write(scratch_dir, "b.csv", "NCT_NUMBER,serialid\nNCT2,2\n")
+    assert read_csv_extract(spark, scratch_dir, SHORT_SCHEMA).count() == 2
+    _write(scratch_dir, "c.csv", "serialid,nct_number\n3,NCT3\n")
+    with pytest.raises(Exception, match="different headers"):
+        read_csv_extract(spark, scratch_dir, SHORT_SCHEMA).collect()
+
+
+def test_a_stray_quote_that_hides_the_end_of_a_record_fails_the_read(spark, scratch_dir, tiny_parts):
+    path = _write(scratch_dir, "stray.csv", 'nct_number,serialid\n5" pipe,1\nNCT2,2\n6" pipe,3\n')
+    with pytest.raises(Exception, match="quote inside an unquoted field"):
+        read_csv_extract(spark, path, SHORT_SCHEMA).collect()
+
+
 def test_a_csv_value_of_the_wrong_type_fails_the_read(spark, scratch_dir):
     path = _write(scratch_dir, "bad.csv", "nct_number,serialid\nNCT1,oops\n")
     with pytest.raises(Exception, match="MALFORMED|Malformed"):
