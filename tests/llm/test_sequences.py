@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections import defaultdict
 
 import numpy as np
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from trialspark.llm import segmentation
 from trialspark.llm.packing import pack_pieces, packing_groups, sum_of_squares_places, token_pieces, word_tokens
 from trialspark.llm.segmentation import decode_pieces, pieces_of, sample_segmentations, sampled_encodings
 
@@ -90,6 +93,38 @@ def test_draws_follow_the_probabilities_without_replacement():
         assert weight[way] == pytest.approx(chance[way], abs=0.03)
 
 
+def test_draws_have_the_share_of_their_scores_among_all_ways():
+    with open(_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    pieces, processor = pieces_of(model), sentencepiece.SentencePieceProcessor(model_proto=model)
+    score = dict(zip(pieces.piece.tolist(), pieces.score.tolist(), strict=True))
+    names = {processor.id_to_piece(i): math.exp(score[i]) for i in score if i >= 0}
+
+    def total(word: str) -> float:
+        return sum(names.get(word[:i], 0) * total(word[i:]) for i in range(1, len(word) + 1)) if word else 1.0
+
+    texts = ["the hat", "a", "international hat", "unbelievable things", "hat the hat"]
+    *draws, _ = sample_segmentations(pieces, texts, np.arange(5, dtype=np.uint64), 2)
+    for rows, log_prob, ids, count in draws:
+        for row, found, way in zip(rows, log_prob, np.split(ids, np.cumsum(count)[:-1]), strict=True):
+            everything = sum(math.log(total("\u2581" + word)) for word in texts[row].split())
+            assert found == pytest.approx(sum(score[i] for i in way.tolist()) - everything, abs=1e-4)
+
+
+def test_the_next_draw_is_sought_only_where_it_can_turn_off(monkeypatch):
+    with open(_file("piece_bpe_32k.model"), "rb") as file:
+        pieces = pieces_of(file.read())
+    compared, merge = [], segmentation._with_best
+
+    def counted(waiting, found, *rest):
+        compared.append(len(found["at"]))
+        return merge(waiting, found, *rest)
+
+    monkeypatch.setattr(segmentation, "_with_best", counted)
+    *draws, _ = sample_segmentations(pieces, ["international hats and other things " * 300] * 3, np.arange(3, dtype=np.uint64), 2)
+    assert len(draws) == 2 and sum(compared) < 0.1 * sum(len(ids) for _, _, ids, _ in draws)
+
+
 def test_long_blanks_have_the_tokenizers_ids():
     path = _file("byte_bpe_50k.json")
     with open(path, encoding="utf-8") as file:

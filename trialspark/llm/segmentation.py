@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ SPACE = 0x2581
 _LITERAL = np.uint32(0x110000)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
+#: Logarithm of the least exponential number that ``_uniform`` leads to, rounded down.
+_LEAST = -37.0
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -64,8 +67,7 @@ class Pieces:
             for char in processor.id_to_piece(i):
                 state = states.setdefault((state, ord(char)), len(states) + 1)
             ends[state] = (i, score)
-        # Rounded up to whole groups of 8, which _count_true needs.
-        self.longest = -(-max(len(processor.id_to_piece(i)) for i in ids) // 8) * 8
+        self.longest = max(len(processor.id_to_piece(i)) for i in ids)
         self.piece, self.score = np.full(len(states) + 1, -1), np.full(len(states) + 1, -np.inf, np.float32)
         self.piece[list(ends)], self.score[list(ends)] = zip(*ends.values(), strict=True)
         keys = np.array([s << 21 | c for s, c in states], np.uint64)
@@ -82,14 +84,14 @@ class Pieces:
     def step(self, states: np.ndarray, chars: np.ndarray) -> np.ndarray:
         """Where the trie leads from each state by each character; 0 is nowhere."""
         keys = states.astype(np.uint64) << np.uint64(21) | chars.astype(np.uint64)
-        slots, out = self._slot(keys), np.zeros(len(keys), np.int32)
-        open_ = np.arange(len(keys))
+        slots = self._slot(keys)
+        out = self.next.take(slots)
+        # Free slots lead to 0; slots of other keys send the search to the next one.
+        open_ = np.flatnonzero((self.keys.take(slots) != keys) & (out > 0))
         while len(open_):
-            at = slots[open_]
-            there, value = self.keys[at] == keys[open_], self.next[at]
-            out[open_[there]] = value[there]
-            open_ = open_[~there & (value > 0)]
-            slots[open_] = (slots[open_] + 1) % len(self.keys)
+            slots[open_] = at = (slots[open_] + 1) % len(self.keys)
+            out[open_] = self.next[at]
+            open_ = open_[(self.keys[at] != keys[open_]) & (out[open_] > 0)]
         return out
 
 
@@ -99,50 +101,91 @@ def pieces_of(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def _lattice(pieces: Pieces, chars: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability and id of the piece of each length that starts at each character of some words.
+def _sum(rows: np.ndarray, many: int) -> np.ndarray:
+    """Sum of ``rows``, rounded as numpy rounds the sum of ``many`` values in a row, whatever the longest piece of a batch."""
+    if many < 8:
+        return np.cumsum(rows, axis=0)[-1]
+    eight, more = list(rows[:8]), rows[8:]
+    if many >= 16:
+        eight[: len(more)] = [a + b for a, b in zip(eight, more, strict=False)]
+        more = more[8:]
+    while len(eight) > 1:
+        eight = [sum(eight[i + 1 : i + 2], eight[i]) for i in range(0, len(eight), 2)]
+    return sum(more, eight[0])
 
-    ``left`` counts the characters from each position to the end of its word.
+
+class Lattice(NamedTuple):
+    """Pieces that can start at each character of some words: a column per character, a row per length.
+
+    ``state`` is a piece's state in the trie and ``chance`` its probability.
+    ``most`` is the chance of a piece of at most each length, infinite from the
+    longest possible one on; its last row is the total of all.
+    """
+
+    state: np.ndarray
+    chance: np.ndarray
+    most: np.ndarray
+
+
+def _lattice(pieces: Pieces, chars: np.ndarray, count: np.ndarray) -> Lattice:
+    """Lattice of some words, all solved together from their ends.
+
+    Characters come by how many are left to the end of their word, and then by
+    word, longest words first, so the same place of all words is a slice.
+    ``count`` says how many words have a character with 1, 2, ... left.
     """
-    n, longest = len(chars), pieces.longest
-    score, ids = np.full((n, longest), -np.inf, np.float32), np.full((n, longest), -1, np.int32)
-    at, state = np.arange(n), np.zeros(n, np.int32)
-    for size in range(1, longest + 1):
-        state = pieces.step(state, chars[at + size - 1])
-        on = state > 0
-        at, state = at[on], state[on]
-        score[at, size - 1], ids[at, size - 1] = pieces.score[state], pieces.piece[state]
-        more = left[at] > size
-        at, state = at[more], state[more]
-    alone = ids[:, 0] < 0
-    score[alone, 0] = pieces.unseen
-    ids[alone, 0] = np.where(chars[alone] < 128, pieces.byte + chars[alone].astype(np.int64), -1)
-    total = np.zeros(n + longest, np.float32)
-    order = np.argsort(left.astype(np.min_scalar_type(left.max())), kind="stable")
-    for group in np.split(order, np.flatnonzero(np.diff(left[order])) + 1):
-        reach = min(int(left[group[0]]), longest)
-        beyond = total[group[:, None] + np.arange(1, reach + 1)]
-        if left[group[0]] <= longest:
-            beyond[:, -1] = 0
-        ways = score[group, :reach] + beyond
-        best = ways.max(axis=1)
-        ways = np.exp(ways - best[:, None])
-        sums = ways.sum(axis=1)
-        total[group] = best + np.log(sums)
-        score[group, :reach] = ways / sums[:, None]
-    return np.maximum(score, 0, out=score), ids
-
-
-def _count_true(rows: np.ndarray) -> np.ndarray:
-    """True values in each row of a matrix whose width is a multiple of 8."""
-    groups = np.bitwise_count(rows.view(np.uint64))
-    return sum(groups[:, i].astype(np.int64) for i in range(groups.shape[1]))
-
-
-def _uniform(seed: np.ndarray, place: np.ndarray, use: int) -> np.ndarray:
-    """Numbers between 0 and 1 that depend on the row's seed, the place in its text, and their use alone."""
-    mixed = _mix(seed + _mix(place.astype(np.uint64) * _ODD + np.uint64(use)))
-    return ((mixed >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)
+    n, longest = len(chars), 1
+    states = np.zeros((pieces.longest, n), np.int32)
+    at = here = np.arange(n)
+    after, state = np.repeat(np.arange(len(count)), count), np.zeros(n, np.int32)
+    for size in range(pieces.longest):
+        state = pieces.step(state, chars[here])
+        on = np.flatnonzero(state)
+        if not len(on):
+            break
+        longest = size + 1
+        states[size, at[on]] = state[on]
+        on = on[after[on] > 0]
+        at, state, after = at[on], state[on], after[on] - 1
+        here = here[on] - count[after]
+
+    chance = np.zeros((pieces.longest, n), np.float32)
+    # The end of a word is reached for sure, so the totals begin with a zero for each word.
+    first = np.concatenate(([0], np.cumsum(np.concatenate((count[:1], count)))))
+    total, words = np.zeros(first[-1], np.float32), np.arange(count[0])
+    for left, many in enumerate(count.tolist(), 1):
+        reach, group = min(left, longest), slice(first[left] - count[0], first[left + 1] - count[0])
+        ways = pieces.score.take(states[:reach, group])
+        np.maximum(ways[0], pieces.unseen, out=ways[0])
+        ways += total.take(first[left - reach : left][::-1, None] + words[:many])
+        best = ways.max(axis=0)
+        ways = np.exp(ways - best)
+        sums = _sum(ways, left)
+        total[first[left] : first[left + 1]] = best + np.log(sums)
+        np.divide(ways, sums, out=chance[:reach, group])
+
+    most = np.empty((longest + 1, n), np.float32)
+    most[0] = chance[0]
+    for size in range(1, longest):
+        np.add(most[size - 1], chance[size], out=most[size])
+    most[-1] = most[-2]
+    np.copyto(most[:-1], np.inf, where=most[:-1] >= most[-1])
+    return Lattice(states, chance, most)
+
+
+def _uniform(seed: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1 that depend on the row's seed and the hash of a place in its text alone."""
+    return ((_mix(seed + place) >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0**-52
+
+
+def _places(longest: int, use: int) -> np.ndarray:
+    """A hash of each place in a text, another for each use."""
+    return _mix(np.arange(longest, dtype=np.uint64) * _ODD + np.uint64(use))
+
+
+def _ranges(begin: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """``many`` numbers from each of ``begin`` on."""
+    return np.repeat(begin - np.cumsum(many) + many, many) + np.arange(many.sum())
 
 
 def sample_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -152,33 +195,32 @@ def sample_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k:
     the noisy log-probability of the best way left for each text.
     """
     points, bounds = code_points(texts)
-    docs, first = np.arange(len(texts)), bounds[:-1]
+    docs, first, lengths = np.arange(len(texts)), bounds[:-1], np.diff(bounds)
     chars = np.where(points == SPACE, _LITERAL, np.where(points == 32, np.uint32(SPACE), points))
     chars[first] = SPACE
     n = len(chars)
-    owner = np.repeat(docs, np.diff(bounds))
-    new = (chars == SPACE) & (np.roll(chars, 1) != SPACE)
+    new = np.append(chars == SPACE, True)
+    new[1:-1] &= ~new[:-2]
     new[first] = True
-    start = np.flatnonzero(new)
-    size = np.diff(np.concatenate((start, [n])))
+    start = np.flatnonzero(new[:-1])
+    size = np.diff(start, append=n)
     inside = np.arange(n) - np.repeat(start, size)
-    names = np.add.reduceat(_mix(chars.astype(np.uint64) + (inside.astype(np.uint64) << np.uint64(22))), start)
-    _, sample, word = np.unique(names, return_index=True, return_inverse=True)
-    known_size = size[sample]
-    base = np.concatenate(([0], np.cumsum(known_size)))
-    within = np.arange(base[-1]) - np.repeat(base[:-1], known_size)
-    chance, ids = _lattice(pieces, chars[np.repeat(start[sample], known_size) + within], np.repeat(known_size, known_size) - within)
-    summed = np.cumsum(chance, axis=1)
-    # Chance of all lengths but one, added up from both sides: a small rest is as exact as a large one.
-    rest = np.zeros_like(chance)
-    rest[:, :-1] = np.cumsum(chance[:, :0:-1], axis=1)[:, ::-1]
-    rest[:, 1:] += summed[:, :-1]
-    row = np.repeat(base[word], size) + inside
-    end = np.repeat(start + size, size)
-    place, seed = np.arange(n) - first[owner], seeds[owner]
-
-    drawn = np.zeros((0, n), np.uint8)
-    waiting = {"noisy": -np.log(-np.log(_uniform(seeds, docs * 0, 0)))[:, None], "at": first[:, None], "without": np.zeros((len(texts), 1), np.int64), "of": np.full((len(texts), 1), -1)}
+    factors = _mix(np.arange(1, size.max() + 1, dtype=np.uint64) * _ODD)
+    word, names = pd.factorize(np.add.reduceat(chars * factors.take(inside), start))
+    sample = np.empty(len(names), np.int64)
+    sample[word] = np.arange(len(word))
+    order = np.argsort(-size[sample], kind="stable")
+    sample, rank = sample[order], np.argsort(order)
+    count = np.cumsum(np.bincount(size[sample])[:0:-1])[::-1]
+    group = np.cumsum(count) - count
+    known = _ranges(np.zeros_like(count), count)
+    state, chance, most = _lattice(pieces, chars[(start + size)[sample].take(known) - np.repeat(np.arange(1, len(count) + 1), count)], count)
+    row = np.repeat(rank[word], size) + group.take(np.repeat(size - 1, size) - inside)
+    place, seed = np.arange(n) - np.repeat(first, lengths), np.repeat(seeds, lengths)
+    owner = np.repeat(docs, np.add.reduceat(new[:-1], first, dtype=np.int64))
+
+    drawn, sizes = np.zeros((0, n), np.uint8), np.arange(pieces.longest)[:, None]
+    waiting = {"noisy": -np.log(-np.log(_uniform(seeds, _places(1, 0))))[:, None], "at": first[:, None], "without": np.zeros((len(texts), 1), np.int64), "of": np.full((len(texts), 1), -1)}
     for turn in range(k):
         top = {name: values[:, 0] for name, values in waiting.items()}
         on = np.isfinite(top["noisy"])
@@ -187,54 +229,69 @@ def sample_segmentations(pieces: Pieces, texts: list[str], seeds: np.ndarray, k:
         turned = np.where(on, top["at"], bounds[1:])
         length = np.zeros(n, np.uint8)
         if turn:
-            same = np.flatnonzero((np.arange(n) < turned[owner]) & on[owner])
-            length[same] = drawn[top["of"][owner[same]], same]
+            many = (turned - first) * on
+            same = _ranges(first, many)
+            length[same] = drawn[np.repeat(top["of"], many), same]
         # The piece where a draw turns off avoids the lengths taken there before; all later ones are free.
+        places = _places(lengths.max(), 2 * turn + 1)
         gone = (top["without"][on][:, None] >> np.arange(pieces.longest)) & 1 == 1
-        left = np.where(gone, 0, chance[row[turned[on]]])
-        wanted = _uniform(seed[turned[on]], place[turned[on]], 2 * turn + 1) * left.sum(axis=1)
+        left = np.where(gone, 0, np.ascontiguousarray(chance[:, row[turned[on]]].T))
+        wanted = _uniform(seed[turned[on]], places[place[turned[on]]]) * left.sum(axis=1)
         chosen = np.minimum((np.cumsum(left, axis=1) <= wanted[:, None]).sum(axis=1), pieces.longest - 1 - (left[:, ::-1] > 0).argmax(axis=1))
         length[turned[on]] = chosen + 1
-        at = np.concatenate((turned[on] + chosen + 1, start[on[owner[start]] & (start > turned[owner[start]])]))
-        stop = np.concatenate((end[turned[on]], end[at[on.sum() :]]))
+        at = turned[on] + chosen + 1
+        at = np.concatenate((at[~new[at]], start[on[owner] & (start > turned[owner])]))
         while len(at):
-            going = at < stop
-            at, stop = at[going], stop[going]
-            if not len(at):
-                break
-            ways = summed[row[at]]
-            wanted = _uniform(seed[at], place[at], 2 * turn + 1) * ways[:, -1]
-            wanted = np.minimum(wanted.astype(np.float32), np.nextafter(ways[:, -1], np.float32(0)))
-            taken = _count_true(ways <= wanted[:, None])
-            length[at] = taken + 1
-            at = at + taken + 1
+            cell, longer = row[at], at
+            wanted = (_uniform(seed[at], places.take(place[at])) * most[-1].take(cell)).astype(np.float32)
+            length[at] = 1
+            for taken, shorter in enumerate(most, 2):
+                more = np.flatnonzero(shorter.take(cell) <= wanted)
+                if not len(more):
+                    break
+                cell, wanted, longer = cell[more], wanted[more], longer[more]
+                length[longer] = taken
+            at = at + length[at]
+            at = at[~new[at]]
         drawn = np.concatenate((drawn, length[None]))
 
         cut = np.flatnonzero(length)
-        taken, by = length[cut].astype(np.int64) - 1, owner[cut]
-        cell = row[cut] * pieces.longest + taken
-        likely = chance.take(cell)
-        path = np.cumsum(np.log(likely, dtype=np.float64))
-        count = np.bincount(by, minlength=len(texts))
-        last = np.cumsum(count)
-        ahead = np.concatenate(([0.0], path))
-        log_prob = ahead[last] - ahead[last - count]
-        found, each = _with_bytes(pieces, chars[cut], ids.take(cell))
-        yield docs[on], log_prob[on], found, np.bincount(by, each, len(texts)).astype(np.int64)[on]
-
-        fresh = cut >= turned[by]
-        cut, taken, by, cell = cut[fresh], taken[fresh], by[fresh], cell[fresh]
-        before = (ahead[:-1] - ahead[last - count][owner[np.flatnonzero(length)]])[fresh]
-        without = (1 << taken) | np.where(cut == turned[by], top["without"][by], 0)
-        other = rest.take(cell).astype(np.float64)
-        again = np.flatnonzero(cut == turned[by])
-        other[again] = np.where((without[again, None] >> np.arange(pieces.longest)) & 1 == 1, 0, chance[row[cut[again]]]).sum(axis=1, dtype=np.float64)
-        with np.errstate(divide="ignore", over="ignore"):
-            mass = before + np.log(other)
-            exponential = -np.log(_uniform(seed[cut], place[cut], 2 * turn + 2))
-            noisy = np.where(other > 0, -np.logaddexp(-top["noisy"][by], np.log(exponential) - mass), -np.inf)
+        taken = length[cut].astype(np.int64) - 1
+        ends = np.searchsorted(cut, bounds)
+        count, begin, last = np.diff(ends), ends[:-1], ends[1:]
+        cell = taken * chance.shape[1] + row[cut]
+        ahead = np.concatenate(([0.0], np.cumsum(np.log(chance.take(cell), dtype=np.float64))))
+        log_prob = ahead[last] - ahead[begin]
+        found, each = _with_bytes(pieces, chars[cut], pieces.piece.take(state.take(cell)))
+        spelled = np.concatenate(([0], np.cumsum(each))) if len(found) > len(cut) else np.arange(len(cut) + 1)
+        yield docs[on], log_prob[on], found, (spelled[last] - spelled[begin])[on]
+
+        # Ways that share more pieces with this draw are less likely: the first few set a limit that ends the search.
         waiting = {name: values[:, 1:] for name, values in waiting.items()}
-        waiting = _with_best(waiting, {"noisy": noisy, "at": cut, "without": without, "of": np.full(len(cut), turn)}, by, len(texts), k - turn)
+        places = _places(lengths.max(), 2 * turn + 2)
+        seen = np.searchsorted(cut, turned)
+        limit = np.full(len(texts), np.inf)
+        for until in np.minimum(seen + 16, last), None:
+            if until is None:
+                until = np.clip(np.searchsorted(-ahead, limit - _LEAST - ahead[begin], "right"), seen, last)
+            some, by = _ranges(seen, until - seen), np.repeat(docs, until - seen)
+            seen = until
+            late = np.log(-np.log(_uniform(seed[cut[some]], places[place[cut[some]]]))) - ahead[some] + ahead[begin][by]
+            able = np.flatnonzero(late <= limit[by])
+            some, by, late = some[able], by[able], late[able]
+            here = cut[some]
+            without = (1 << taken[some]) | np.where(here == turned[by], top["without"][by], 0)
+            # Chance of all lengths not taken, added up from both sides: a small rest is as exact as a large one.
+            ways = np.where((without >> sizes) & 1 == 1, 0, chance[:, row[here]])
+            longer, shorter = np.where(sizes > taken[some], ways, 0), np.where(sizes < taken[some], ways, 0)
+            other = (np.cumsum(longer[::-1], axis=0)[-1] + np.cumsum(shorter, axis=0)[-1]).astype(np.float64)
+            again = np.flatnonzero(here == turned[by])
+            other[again] = (longer + shorter)[:, again].sum(axis=0, dtype=np.float64)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                noisy = np.where(other > 0, -np.logaddexp(-top["noisy"][by], late - np.log(other)), -np.inf)
+                waiting = _with_best(waiting, {"noisy": noisy, "at": here, "without": without, "of": np.full(len(here), turn)}, by, len(texts), k - turn)
+                worst = waiting["noisy"][:, -1]
+                limit = np.log1p(-np.exp(worst - top["noisy"])) - worst + 1e-6
     yield (waiting["noisy"][:, 0],)
 
 
@@ -242,6 +299,8 @@ def _with_bytes(pieces: Pieces, chars: np.ndarray, ids: np.ndarray) -> tuple[np.
     """``ids`` with characters that are no piece (-1) spelled in bytes, and how many ids each piece has become."""
     each = np.ones(len(ids), np.int64)
     missing = np.flatnonzero(ids < 0)
+    ids[missing] = np.where(chars[missing] < 128, pieces.byte + chars[missing].astype(np.int64), -1)
+    missing = missing[ids[missing] < 0]
     if not len(missing):
         return ids, each
     spelled = [chr(SPACE if c == _LITERAL else c).encode() for c in chars[missing]]
